@@ -1,0 +1,13 @@
+"""Reference SQL for the queries whose result SQL can state, used by the
+tests to check the Spark jobs. Each statement runs on DuckDB over the landed
+tables registered as views under their names."""
+
+from __future__ import annotations
+
+import pathlib
+
+_SQL_DIR = pathlib.Path(__file__).parent / "sql"
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
