@@ -139,9 +139,34 @@ def utc_wall_clock(ts: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(ts)), _epoch_ntz())
 
 
+# Exchange time zones given their own branch in wall_clock, so that each is
+# resolved once per task instead of once per row. Other zones still work.
+EXCHANGE_ZONES = [
+    "America/New_York", "America/Chicago", "America/Denver", "America/Los_Angeles",
+    "America/Toronto", "Europe/London", "Europe/Paris", "Europe/Berlin",
+    "Asia/Seoul", "Asia/Tokyo", "Asia/Hong_Kong", "Asia/Shanghai", "Australia/Sydney", "UTC",
+]
+
+
+def _shift(ts: Column, zone: Column) -> Column:
+    shifted = F.from_utc_timestamp(ts, zone)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _epoch_ntz())
+
+
 def wall_clock(ts: Column | str, tz: Column | str) -> Column:
-    """A timestamp instant as wall-clock time in the zone named by ``tz``."""
-    return F.convert_timezone(F.lit("UTC"), col_of(tz), utc_wall_clock(ts))
+    """A timestamp instant as wall-clock time (timestamp_ntz) in the zone
+    named by ``tz``, daylight saving applied.
+
+    ``from_utc_timestamp`` shifts the instant's microseconds by the zone's
+    offset; reading those microseconds back as a zone-less time keeps the
+    session time zone out of the result.
+    """
+    ts, tz = col_of(ts), col_of(tz)
+    expr = None
+    for z in EXCHANGE_ZONES:
+        branch = _shift(ts, F.lit(z))
+        expr = F.when(tz == z, branch) if expr is None else expr.when(tz == z, branch)
+    return expr.otherwise(_shift(ts, tz))
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -7,10 +7,10 @@ Spark has no public as-of join, and an inequality join would emit every
 1. Each observation is assigned the first probe date it can serve: its own
    date when it sits exactly at midnight, else the next day.
 2. Observations are reduced to the greatest ``(time, *order)`` row per key
-   and serving day. This is a max over a struct, so Spark combines it
-   map-side before the shuffle; a key with dense intraday data (one
-   symbol can hold a large share of all rows) collapses to one row per day
-   instead of landing whole in one task.
+   and serving day, after one shuffle by (key, serving day). A key with
+   dense intraday data (one symbol can hold a large share of all rows) is
+   thus spread over its days and collapses to one row per day, instead of
+   landing whole in one task.
 3. Probes and the reduced observations are unioned and scanned by one
    window per key in day order, carrying the last observation forward.
    A key's window holds at most one row per calendar day plus its probes,
@@ -28,8 +28,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.functions.ordering import (key_micros, key_seq, micros_to_ntz,
-                                         ntz_micros, order_key)
 
 _MATCH = "_asof_match"
 _DAY = "_asof_day"
@@ -49,27 +47,31 @@ def reduce_to_days(obs: DataFrame, by: Sequence[str], time_col: str,
     """Per key and serving day, the observation with the greatest (time, *order).
 
     The result holds the key columns, the serving day and a struct ``match``
-    with the observation's time, order columns and values. Values of the
+    with the observation's time, order column and values. Values of the
     winning row are kept even when NULL.
+
+    Rows are shuffled once, by (key, serving day), so a key with dense
+    intraday data is spread over its days. Two hash aggregations then run
+    in the same stage: the greatest ``order`` per (key, day, time), then
+    the greatest time per (key, day). Both carry only fixed-width values.
     """
     if len(order) > 1:
         raise ValueError("at most one tie-breaking column is supported")
-    as_date = dict(obs.dtypes)[time_col] == "date"
-    seq = F.col(order[0]) if order else None
-    key = order_key(ntz_micros(F.col(time_col)), seq)
-    reduced = (obs.select(*[F.col(c) for c in by],
-                          serving_day(F.col(time_col)).alias(_DAY),
-                          key.alias("_asof_key"), *[F.col(v) for v in values])
-               .groupBy(*by, _DAY)
-               .agg(F.max("_asof_key").alias("_asof_key"),
-                    *[F.max_by(v, "_asof_key").alias(v) for v in values]))
-    k = F.col("_asof_key")
-    t = micros_to_ntz(key_micros(k))
-    fields = [(F.to_date(t) if as_date else t).alias(time_col)]
-    fields += [key_seq(k).alias(c) for c in order]
-    fields += [F.col(v) for v in values]
-    return reduced.select(*[F.col(c) for c in by], F.col(_DAY),
-                          F.struct(*fields).alias(match))
+    keys = [*by, _DAY]
+    rows = (obs.select(*[F.col(c) for c in by], serving_day(F.col(time_col)).alias(_DAY),
+                       F.col(time_col), *[F.col(c) for c in order], *[F.col(v) for v in values])
+            .repartition(*keys))
+    if order:
+        o = order[0]
+        per_time = rows.groupBy(*keys, time_col).agg(
+            F.max(o).alias(o), *[F.max_by(v, o).alias(v) for v in values])
+    else:
+        per_time = rows.groupBy(*keys, time_col).agg(*[F.max(v).alias(v) for v in values])
+    per_day = per_time.groupBy(*keys).agg(
+        F.max(time_col).alias(time_col),
+        *[F.max_by(c, time_col).alias(c) for c in list(order) + list(values)])
+    fields = [F.col(time_col)] + [F.col(c) for c in order] + [F.col(v) for v in values]
+    return per_day.select(*[F.col(c) for c in by], F.col(_DAY), F.struct(*fields).alias(match))
 
 
 class Stream:

@@ -48,15 +48,31 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Large tables whose per-row work (time zones, page parsing) runs before
+# the first shuffle, with the columns that spread their rows evenly.
+SPREAD = {"raw_pages": ["fetch_id"], "statements": ["ticker", "item", "period"],
+          "prices": ["ticker", "ts", "seq"], "shares": ["ticker", "ts", "seq"]}
+
+
 class Tables:
-    """The landed tables under one folder, each read with its fixed schema."""
+    """The landed tables under one folder, each read with its fixed schema.
+
+    A large table that lands in fewer file splits than the session has
+    cores (a few big files) is spread over all cores right after the scan;
+    a table in many splits, the normal case on a cluster, is left as read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, name))
+        df = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, name))
+        if name in SPREAD:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores, *SPREAD[name])
+        return df
 
     def raw_pages(self) -> DataFrame:
         return self.read("raw_pages")
