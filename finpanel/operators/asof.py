@@ -28,6 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finpanel.functions.ordering import (key_micros, key_seq, micros_to_ntz,
+                                         ntz_micros, order_key)
+
 
 _MATCH = "_asof_match"
 _DAY = "_asof_day"
@@ -74,6 +77,32 @@ def reduce_to_days(obs: DataFrame, by: Sequence[str], time_col: str,
     return per_day.select(*[F.col(c) for c in by], F.col(_DAY), F.struct(*fields).alias(match))
 
 
+def reduce_to_days_single(obs: DataFrame, by: Sequence[str], time_col: str,
+                          order: Sequence[str], values: Sequence[str],
+                          match: str = _MATCH) -> DataFrame:
+    """As :func:`reduce_to_days`, in one aggregation over a packed
+    (time, order) key. A streaming query allows only one stateful
+    aggregation, so streams use this form; batch jobs use the faster one."""
+    if len(order) > 1:
+        raise ValueError("at most one tie-breaking column is supported")
+    as_date = dict(obs.dtypes)[time_col] == "date"
+    seq = F.col(order[0]) if order else None
+    key = order_key(ntz_micros(F.col(time_col)), seq)
+    reduced = (obs.select(*[F.col(c) for c in by],
+                          serving_day(F.col(time_col)).alias(_DAY),
+                          key.alias("_asof_key"), *[F.col(v) for v in values])
+               .groupBy(*by, _DAY)
+               .agg(F.max("_asof_key").alias("_asof_key"),
+                    *[F.max_by(v, "_asof_key").alias(v) for v in values]))
+    k = F.col("_asof_key")
+    t = micros_to_ntz(key_micros(k))
+    fields = [(F.to_date(t) if as_date else t).alias(time_col)]
+    fields += [key_seq(k).alias(c) for c in order]
+    fields += [F.col(v) for v in values]
+    return reduced.select(*[F.col(c) for c in by], F.col(_DAY),
+                          F.struct(*fields).alias(match))
+
+
 class Stream:
     """One observation series for :func:`asof_join_many`.
 
