@@ -69,8 +69,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, name))
         if name in SPREAD:
-            cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < cores:
+            try:
+                cores = self.spark.sparkContext.defaultParallelism
+                splits = df.rdd.getNumPartitions()
+            except Exception:  # a session without RDD access: read as is
+                return df
+            if splits < cores:
                 df = df.repartition(cores, *SPREAD[name])
         return df
 
