@@ -91,7 +91,7 @@ def price_coverage(prices: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def latest_price_date(prices: DataFrame) -> dt.date | None:
-    """The latest wall-clock date among price rows: one scalar to the driver."""
+    """The latest wall-clock date among price rows: one scalar to the Spark driver."""
     row = price_observations(prices).agg(F.max(F.to_date("local_time")).alias("d")).first()
     return row["d"] if row else None
 

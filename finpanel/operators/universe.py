@@ -61,7 +61,7 @@ def listing_pages_used(raw_pages: DataFrame, links: DataFrame | None = None) ->
              .select("page_no",
                      F.coalesce("links", F.lit(0).cast("bigint")).alias("links"),
                      F.coalesce("coded", F.lit(0).cast("bigint")).alias("coded")))
-    # The first page without member links: one scalar to the driver.
+    # The first page without member links: one scalar to the Spark driver.
     end = pages.filter(F.col("links") == 0).agg(F.min("page_no")).first()[0]
     if end is not None:
         pages = pages.filter(F.col("page_no") < F.lit(end))
@@ -107,7 +107,7 @@ def choose_members(scraped: DataFrame, cache: DataFrame, names: DataFrame,
     profile names. Returns the members, 'cache' or 'listing', and the number
     of scraped codes.
 
-    The decision rests on two counts, the only values brought to the driver.
+    The decision rests on two counts, the only values brought to the Spark driver.
     """
     scraped = materialize(scraped)
     n_scraped = scraped.count()

@@ -69,7 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in
     the shared work folder.
 
-    Used where a result feeds several later steps or driver-side checks, so
+    Used where a result feeds several later steps or checks on the Spark driver, so
     that expensive upstream work (HTML parsing above all) runs once, and a
     lost executor does not force it to be redone.
     """
