@@ -22,8 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-    # Page bodies can be large: keep Arrow batches to the HTML parser small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Page bodies can be large: bound the Arrow batches sent to the HTML
+    # parser by bytes as well as by rows.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "67108864",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
