@@ -17,9 +17,9 @@ from finpanel.functions.columns import (RATIOS, normalize_key, period_label,
                                         period_sort_key, ustrip)
 
 CELL_KEY = ["freq", "ratio", "ticker", "label"]
-# Largest axis broadcast whole when densifying; a bigger axis is spread by
-# salting instead.
-MAX_BROADCAST_AXIS = 200_000
+# Largest label axis attached to every key row as a literal; a bigger axis
+# is joined by salting instead.
+MAX_LITERAL_AXIS = 10_000
 SALT_BUCKETS = 64
 
 
@@ -28,22 +28,41 @@ class KeyCollision(RuntimeError):
 
 
 def densify(keys: DataFrame, axis: DataFrame, on: Sequence[str] = (),
-            max_broadcast_rows: int = MAX_BROADCAST_AXIS,
+            max_literal_rows: int = MAX_LITERAL_AXIS,
             buckets: int = SALT_BUCKETS) -> DataFrame:
     """Pair every row of ``keys`` with every ``axis`` row sharing ``on``.
 
     This is how a dense panel gets its empty cells. The axis (period
-    labels) is small; its size is counted first. Under the bound it is
-    broadcast, so ``keys`` is never shuffled. Above it, ``keys`` rows are
-    spread over ``buckets`` salts and the axis is copied once per salt,
-    so no single task receives a whole ``on`` group.
+    labels) is small and bounded by the time span; its size is counted
+    first. Under the bound it is collected and attached to each key row as
+    a literal array that is exploded in place: no join and no shuffle of
+    ``keys``. Above the bound, ``keys`` rows are spread over ``buckets``
+    salts and the axis is copied once per salt, so no task receives a whole
+    ``on`` group.
     """
     on = list(on)
-    n = axis.count()
-    if n <= max_broadcast_rows:
-        if on:
-            return keys.join(F.broadcast(axis), on)
-        return keys.join(F.broadcast(axis), how="cross")
+    extra = [c for c in axis.columns if c not in on]
+    if axis.count() <= max_literal_rows:
+        groups: dict[tuple, list] = {}
+        for r in axis.collect():
+            groups.setdefault(tuple(r[c] for c in on), []).append(
+                F.struct(*[F.lit(r[c]).alias(c) for c in extra]))
+        expr = None
+        for key, items in groups.items():
+            arr = F.array(*items)
+            cond = None
+            for c, v in zip(on, key):
+                eq = F.col(c).eqNullSafe(F.lit(v))
+                cond = eq if cond is None else cond & eq
+            if cond is None:
+                expr = arr
+            else:
+                expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
+        if expr is None:
+            return keys.limit(0).select(*keys.columns, *[F.lit(None).cast(t).alias(c)
+                                                         for c, t in axis.dtypes if c in extra])
+        return (keys.select("*", F.explode(expr).alias("_axis"))
+                .select(*keys.columns, *[F.col(f"_axis.{c}").alias(c) for c in extra]))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys.columns]), F.lit(buckets))
     k = keys.withColumn("_salt", salt)
     a = axis.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
