@@ -114,3 +114,21 @@ def eps_sources(statements: DataFrame, prices: DataFrame, shares: DataFrame,
         .select("ticker", "freq", F.col("item").alias("eps_item"))
     return (inp.select("ticker", "freq", "period_end", src.alias("eps_source"))
             .join(eps_item, ["ticker", "freq"], "left"))
+
+
+def asof_staleness(statements: DataFrame, prices: DataFrame, shares: DataFrame,
+                   annual_start: dt.date = ANNUAL_START,
+                   quarterly_start: dt.date = QUARTERLY_START) -> DataFrame:
+    """How old the matched price and share count are for each derived record.
+
+    The as-of match has no age limit, so a record can be priced from a
+    close months before its period end; this audit shows by how many days.
+    Ages are whole days from the observation's wall-clock date to the period
+    end, NULL when nothing matched.
+    """
+    inp = derived_inputs(statements, prices, shares, annual_start, quarterly_start)
+    return inp.select(
+        "ticker", "freq", "period_end", "price_time",
+        F.datediff(F.col("period_end"), F.to_date("price_time")).alias("price_age_days"),
+        "shares_time",
+        F.datediff(F.col("period_end"), F.to_date("shares_time")).alias("shares_age_days"))

@@ -28,6 +28,7 @@ from finpanel.operators.ratios import asof_close as _asof_close
 from finpanel.operators.ratios import asof_shares as _asof_shares
 from finpanel.operators.ratios import derived_ratio_records as _derived_records
 from finpanel.operators.ratios import eps_sources as _eps_sources
+from finpanel.operators.ratios import asof_staleness as _asof_staleness
 from finpanel.operators.reported import RECORD_COLUMNS, fill_reported
 from finpanel.operators.summary import summary_cells as _summary_cells
 from finpanel.operators.summary import summary_line_items as _line_items
@@ -196,6 +197,12 @@ def eps_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                         ST.picked_line_items(t.statements()))
 
 
+def asof_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age in days of the price and share count matched to each US record."""
+    t = Tables(spark, data_dir)
+    return _asof_staleness(t.statements(), t.prices(), t.shares())
+
+
 def derived_panel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The US batch as panel cells of current members."""
     return R.derived_panel_cells(Tables(spark, data_dir))

@@ -147,7 +147,7 @@ probes AS (
      OR (freq = 'Quarterly' AND period_end >= DATE '2024-10-01')),
 {ASOF_CTE},
 inputs AS (
-  SELECT a.*, cm.m.v AS close, sm.m.v AS shares
+  SELECT a.*, cm.m.v AS close, sm.m.v AS shares, cm.m.t AS price_time, sm.m.t AS shares_time
   FROM probes a LEFT JOIN cm USING (ticker, freq, period_end)
   LEFT JOIN sm USING (ticker, freq, period_end))
 """
@@ -175,6 +175,15 @@ FROM inputs i LEFT JOIN picked p
   ON p.ticker = i.ticker AND p.freq = i.freq AND p.concept = 'eps'
 """
 
+ASOF_STALENESS_SQL = f"""
+WITH {DERIVED_INPUTS_CTE}
+SELECT ticker, freq, period_end, price_time,
+       CAST(datediff('day', CAST(price_time AS DATE), period_end) AS INTEGER) AS price_age_days,
+       shares_time,
+       CAST(datediff('day', CAST(shares_time AS DATE), period_end) AS INTEGER) AS shares_age_days
+FROM inputs
+"""
+
 LATEST_QUOTES_SQL = f"""
 WITH {WALL_CLOCK_CTE}
 SELECT ticker, arg_max(local_time, struct_pack(t := local_time, s := seq)) AS price_time,
@@ -328,6 +337,7 @@ REFERENCE_SQL: dict[str, str] = {
     "derived_ratio_records": DERIVED_RATIO_RECORDS_SQL,
     "eps_sources": EPS_SOURCES_SQL,
     "latest_quotes": LATEST_QUOTES_SQL,
+    "asof_staleness": ASOF_STALENESS_SQL,
     "price_coverage": PRICE_COVERAGE_SQL,
     "price_history_window": PRICE_HISTORY_WINDOW_SQL,
     "code_cache_members": CODE_CACHE_MEMBERS_SQL,
