@@ -59,12 +59,20 @@ def latest_quotes(prices: DataFrame) -> DataFrame:
 
 def price_coverage(prices: DataFrame, shares: DataFrame) -> DataFrame:
     """Per ticker: bar counts, NULL closes, corrections, span, share rows."""
-    p = wall_clock_prices(prices)
+    # One shuffle on (ticker, wall-clock time) serves the three fine-grained
+    # aggregations below; only the per-ticker roll-up shuffles again, after
+    # map-side partial aggregation.
+    p = (prices.select("ticker", "ts", "seq", wall_clock("ts", "tz").alias("local_time"),
+                       nan_to_null("close").isNull().alias("no_close"))
+         .repartition("ticker", "local_time"))
+    # Re-landed copies share (ticker, ts, seq) and are equal: count them once.
+    rows = (p.groupBy("ticker", "local_time", "seq", "ts")
+            .agg(F.max("no_close").alias("no_close")))
     # Rows per (ticker, local_time, seq); several only when two instants
     # share one wall-clock time (the repeated hour when clocks go back).
-    per_seq = (p.groupBy("ticker", "local_time", "seq")
+    per_seq = (rows.groupBy("ticker", "local_time", "seq")
                .agg(F.count(F.lit(1)).alias("c"),
-                    F.count_if(F.col("close").isNull()).alias("nulls")))
+                    F.count_if(F.col("no_close")).alias("nulls")))
     per_time = (per_seq.groupBy("ticker", "local_time")
                 .agg(F.sum("c").alias("n"), F.min_by("c", "seq").alias("c_first"),
                      F.sum("nulls").alias("nulls")))

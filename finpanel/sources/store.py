@@ -69,8 +69,11 @@ class PanelStore:
         """Write ``cells`` as a new version and return its path."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         path = f"{self.root}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+        # Spread by ticker as well, so no task writes a whole sheet; sorted
+        # input lets each task keep one open file per partition folder.
         (cells.select(*STORED_CELLS.fieldNames())
-         .repartition("market", "freq", "ratio")
+         .repartition("market", "freq", "ratio", "ticker")
+         .sortWithinPartitions("market", "freq", "ratio", "ticker", "label")
          .write.mode("errorifexists")
          .partitionBy("market", "freq", "ratio")
          .parquet(path))
