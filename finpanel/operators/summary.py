@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.functions.columns import (FREQ_ANNUAL, FREQ_QUARTERLY, lenient_number,
-                                        period_month_end, ustrip)
+from finpanel.functions.columns import (FREQ_ANNUAL, FREQ_QUARTERLY, collapse_space,
+                                        lenient_number, period_month_end, ustrip)
 from finpanel.operators.pages import bodies, latest_of_kind
 from finpanel.session import materialize
 from finpanel.sources.html import html_cells
@@ -33,8 +33,13 @@ def summary_page_cells(raw_pages: DataFrame) -> DataFrame:
     """Table cells of every code's latest summary page that did not fail."""
     latest = latest_of_kind(raw_pages, ["summary"])
     pages = bodies(raw_pages, latest)
-    cells = html_cells(pages)
-    return materialize(cells.join(pages.select("fetch_id", "ticker"), "fetch_id"))
+    return materialize(clean_cells(html_cells(pages)).join(pages.select("fetch_id", "ticker"),
+                                                           "fetch_id"))
+
+
+def clean_cells(cells: DataFrame) -> DataFrame:
+    """Cell texts with inner white space collapsed to one space and stripped."""
+    return cells.withColumn("text", collapse_space("text"))
 
 
 def summary_table_pick(cells: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.functions.columns import pad_code, ustrip, vendor_symbol
+from finpanel.functions.columns import collapse_space, pad_code, ustrip, vendor_symbol
 from finpanel.operators.pages import bodies, latest_of_kind, require_no_failure
 from finpanel.session import materialize
 from finpanel.sources.html import html_cells, html_links, page_title
@@ -24,7 +24,8 @@ def us_members(raw_pages: DataFrame) -> DataFrame:
     latest = latest_of_kind(raw_pages, ["member_table"])
     require_no_failure(latest, "member_table")
     cells = html_cells(bodies(raw_pages, latest)).filter(F.col("table_no") == 0)
-    symbol_cols = (cells.filter((F.col("part") == "header") & (F.col("text") == "Symbol"))
+    symbol_cols = (cells.filter((F.col("part") == "header")
+                                & (collapse_space("text") == "Symbol"))
                    .select("fetch_id", "col_no").distinct())
     body = cells.filter(F.col("part") == "body").select("fetch_id", "col_no", "text")
     return materialize(body.join(symbol_cols, ["fetch_id", "col_no"], "left_semi")

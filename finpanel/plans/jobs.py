@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finpanel.functions.columns import RATIOS, period_label
+from finpanel.functions.columns import collapse_space, period_label
 from finpanel.operators import panel as P
 from finpanel.operators import prices as PR
 from finpanel.operators import statements as ST
@@ -60,7 +60,7 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     with the header texts above each column."""
     raw = Tables(spark, data_dir).raw_pages()
     pages = raw.filter((F.col("status") < 400) & F.col("body").isNotNull())
-    cells = html_cells(pages)
+    cells = html_cells(pages).withColumn("text", collapse_space("text"))
     header = (cells.filter(F.col("part") == "header")
               .groupBy("fetch_id", "table_no", "col_no")
               .agg(F.sort_array(F.collect_list(F.struct("row_no", "text"))).alias("h"))

@@ -16,7 +16,8 @@ Parsing rules, close to what browsers and common table readers do:
 * a table's header is its ``thead`` rows, or else its leading rows made only
   of ``th`` cells; the other rows are body rows, numbered from 0;
 * ``colspan`` and ``rowspan`` repeat the cell's text over every slot;
-* cell text has inner white space collapsed to one space and is stripped;
+* cell text is kept as written (entities decoded); jobs collapse or strip
+  white space as they need;
 * missing end tags of cells and rows are implied by the next cell or row.
 """
 
@@ -49,7 +50,7 @@ class _Table:
             if self.row is None:
                 self.open_row()
             is_th, parts, cs, rs = self.cell
-            self.row.append((is_th, " ".join("".join(parts).split()), cs, rs))
+            self.row.append((is_th, "".join(parts), cs, rs))
             self.cell = None
 
     def open_row(self):
@@ -64,7 +65,7 @@ class _Table:
                 self.row = []
                 self.rows.append((self.section, self.row))
             is_th, parts, cs, rs = c
-            self.row.append((is_th, " ".join("".join(parts).split()), cs, rs))
+            self.row.append((is_th, "".join(parts), cs, rs))
         self.row = None
 
 

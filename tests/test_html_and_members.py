@@ -19,7 +19,7 @@ def test_spans_hidden_and_implied_closes():
     cells = table_cells(html)
     assert (0, "header", 1, 0, True, "a") in cells
     assert (0, "header", 0, 2, True, "B") in cells
-    assert (0, "body", 0, 0, False, "r s") in cells
+    assert (0, "body", 0, 0, False, " r\n s ") in cells
     assert not any(c[5] in ("h", "hidden") for c in cells)
     assert (1, "body", 0, 0, False, "next") in cells
 
