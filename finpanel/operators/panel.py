@@ -240,3 +240,16 @@ def export_wide(panel: DataFrame, out_dir: str) -> DataFrame:
          .write.mode("errorifexists").option("header", True)
          .csv(f"{out_dir}/{s['market']}/{s['ratio']}/{s['freq']}"))
     return to_wide(panel, SHEET_KEY + ["ticker"], ordered_labels(panel))
+
+
+def read_wide_csv(spark, path: str) -> DataFrame:
+    """Read one exported wide sheet (``Ticker`` and one column per label)
+    back as long cells (ticker, label, value), keeping empty cells.
+
+    Every label column is read as a double; the header gives the labels.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    labels = [c for c in header if c != "Ticker"]
+    schema = ", ".join(["`Ticker` string"] + [f"`{c}` double" for c in labels])
+    wide = spark.read.schema(schema).option("header", True).csv(path)
+    return from_wide(wide.withColumnRenamed("Ticker", "ticker"), ["ticker"], labels)

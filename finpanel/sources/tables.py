@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -95,3 +96,18 @@ class Tables:
 
     def stored_cells(self) -> DataFrame:
         return self.read("stored_cells")
+
+
+def read_code_cache_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A fallback code list kept as a CSV file with a ``Code`` header.
+
+    Codes are read as strings (inference would drop leading zeros). A
+    missing file means there is no fallback: the result is empty.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return spark.createDataFrame([], CODE_CACHE)
+    return (spark.read.schema("Code string").option("header", True).csv(path)
+            .select(F.col("Code").alias("code")))
