@@ -33,8 +33,8 @@ def densify(keys: DataFrame, axis: DataFrame, on: Sequence[str] = (),
     """Pair every row of ``keys`` with every ``axis`` row sharing ``on``.
 
     This is how a dense panel gets its empty cells. The axis (period
-    labels) is small and bounded by the time span; its size is counted
-    first. Under the bound it is collected and attached to each key row as
+    labels) is small and bounded by the time span; at most one row more
+    than the bound is fetched to check it. Under the bound it is collected and attached to each key row as
     a literal array that is exploded in place: no join and no shuffle of
     ``keys``. Above the bound, ``keys`` rows are spread over ``buckets``
     salts and the axis is copied once per salt, so no task receives a whole
@@ -42,9 +42,11 @@ def densify(keys: DataFrame, axis: DataFrame, on: Sequence[str] = (),
     """
     on = list(on)
     extra = [c for c in axis.columns if c not in on]
-    if axis.count() <= max_literal_rows:
+    # At most max_literal_rows + 1 rows reach the Spark driver.
+    sample = axis.limit(max_literal_rows + 1).collect()
+    if len(sample) <= max_literal_rows:
         groups: dict[tuple, list] = {}
-        for r in axis.collect():
+        for r in sample:
             groups.setdefault(tuple(r[c] for c in on), []).append(
                 F.struct(*[F.lit(r[c]).alias(c) for c in extra]))
         expr = None
