@@ -202,11 +202,18 @@ def ignored_restatements(stored: DataFrame, new: DataFrame, members: DataFrame)
             .select(*keys, "stored_value", "new_value"))
 
 
-def ordered_labels(panel: DataFrame) -> list[str]:
-    """Distinct labels of a panel in period order (a small axis, collected)."""
+def ordered_labels(panel: DataFrame, max_labels: int = MAX_LITERAL_AXIS) -> list[str]:
+    """Distinct labels of a panel in period order.
+
+    The label axis is small (bounded by the time span); at most
+    ``max_labels`` + 1 labels are fetched, and a wider axis is refused,
+    since it could not become sheet columns anyway.
+    """
     rows = (panel.select(ustrip("label").alias("label")).distinct()
             .select("label", period_sort_key(F.col("label")).alias("k"))
-            .orderBy("k").collect())
+            .orderBy("k").limit(max_labels + 1).collect())
+    if len(rows) > max_labels:
+        raise ValueError(f"more than {max_labels} labels: too wide for a sheet")
     return [r["label"] for r in rows]
 
 
