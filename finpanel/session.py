@@ -50,8 +50,9 @@ def _is_local(spark: SparkSession) -> bool:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new folder, which is then
-    recorded in the setting; a cluster session without it is an error.
+    A local session without the setting gets a new folder as its
+    checkpoint folder (the setting itself cannot change at run time); a
+    cluster session without it is an error.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -62,9 +63,8 @@ def work_dir(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = tempfile.mkdtemp(prefix="finpanel-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
 
 
 def materialize(df: DataFrame) -> DataFrame:
