@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.columns import nan_to_null
@@ -74,24 +74,28 @@ def picked_line_items(statements: DataFrame,
             .select("ticker", "freq", "concept", "item"))
 
 
-def picked_cells(statements: DataFrame,
-                 line_items: Sequence[tuple[str, str, list[str]]] = US_LINE_ITEMS) -> DataFrame:
-    """Typed cells of the picked rows, tagged with their concept."""
-    spark = statements.sparkSession
-    picked = picked_line_items(statements, line_items)
-    stmt_of = F.broadcast(alias_table(spark, line_items)
-                          .select("concept", "statement").distinct())
-    picked = picked.join(stmt_of, "concept")
-    cells = statement_cells(statements.filter(F.col("item").isin(_alias_items(line_items))))
-    return cells.join(picked, ["ticker", "freq", "statement", "item"])
-
-
 def aligned_statements(statements: DataFrame,
                        line_items: Sequence[tuple[str, str, list[str]]] = US_LINE_ITEMS) -> DataFrame:
     """The period spine: per (ticker, freq, period_end) of any picked row, the
-    value of each concept's picked row (NULL when absent)."""
-    cells = picked_cells(statements, line_items)
+    value of each concept's picked row (NULL when absent).
+
+    One pass over the statements: a window per (ticker, freq, concept)
+    finds the first alias present in any row (whatever its period), rows
+    of that alias with a valid period date are kept, and one aggregation
+    builds the spine. Repeated rows collapse in the aggregation.
+    """
+    spark = statements.sparkSession
+    aliases = F.broadcast(alias_table(spark, line_items))
+    rows = (statements.filter(F.col("item").isin(_alias_items(line_items)))
+            .join(aliases, ["statement", "item"]))
+    first = F.min("priority").over(Window.partitionBy("ticker", "freq", "concept"))
+    picked = (rows.withColumn("first", first)
+              .filter(F.col("priority") == F.col("first"))
+              .select("ticker", "freq", "concept",
+                      period_end_of("period").alias("period_end"),
+                      nan_to_null("value").alias("value"))
+              .filter(F.col("period_end").isNotNull()))
     concepts = [c for c, _, _ in line_items]
-    return (cells.groupBy("ticker", "freq", "period_end")
+    return (picked.groupBy("ticker", "freq", "period_end")
             .agg(*[F.max(F.when(F.col("concept") == c, F.col("value"))).alias(c)
                    for c in concepts]))
