@@ -63,3 +63,21 @@ def test_refresh_twice_keeps_first_values(spark, data_root, tmp_path):
     b = sorted(map(tuple, second.panel.collect()), key=repr)
     assert a == b
     assert len(store.versions()) == 2
+
+
+def test_reported_refresh_twice_keeps_first_values(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    store = PanelStore(spark, str(tmp_path / "kr-store"))
+    first = R.refresh_reported(t, store, seed=t.stored_cells())
+    a = sorted(map(tuple, first.panel.collect()), key=repr)
+    second = R.refresh_reported(t, store)
+    b = sorted(map(tuple, second.panel.collect()), key=repr)
+    assert a == b and len(a) > 0
+    assert first.failures.count() == second.failures.count()
+
+
+def test_empty_member_list_is_refused(spark):
+    import pytest
+    from finpanel.operators.universe import EmptyUniverse, require_members
+    with pytest.raises(EmptyUniverse):
+        require_members(spark.createDataFrame([], "ticker string"), "US")
