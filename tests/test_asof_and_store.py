@@ -81,3 +81,16 @@ def test_empty_member_list_is_refused(spark):
     from finpanel.operators.universe import EmptyUniverse, require_members
     with pytest.raises(EmptyUniverse):
         require_members(spark.createDataFrame([], "ticker string"), "US")
+
+
+def test_colliding_stored_keys_fail_the_refresh(spark, tables_dir, tmp_path):
+    import pytest
+    from finpanel.operators.panel import KeyCollision
+    at = dt.datetime(2025, 9, 30, 12, tzinfo=dt.timezone.utc)
+    page = ("<table><tr><th>Symbol</th></tr><tr><td>AAA</td></tr></table>")
+    stored = [("US", "Annual", "ROE", " aaa", "2022", 1.0),
+              ("US", "Annual", "ROE", "AAA", "2023", 2.0)]
+    t = Tables(spark, tables_dir(raw_pages=[(1, "member_table", None, 1, 200, at, page)],
+                                 stored_cells=stored))
+    with pytest.raises(KeyCollision):
+        R.refresh_derived(t, PanelStore(spark, str(tmp_path / "s")), seed=t.stored_cells())
