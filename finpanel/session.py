@@ -35,9 +35,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app: str = "finpanel") -> SparkSession:
+                  app: str = "finpanel", conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings plus ``conf`` (for example
+    ``spark.checkpoint.dir``, which must be set before the session starts)."""
     b = SparkSession.builder.master(master).appName(app)
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         b = b.config(k, v)
     b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
