@@ -7,10 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from finpanel.session import new_work_path
 
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str,
                   max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -35,6 +39,12 @@ def utf8(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(kind), b"").to_pylist()
 
 
+def word_hashes(raw: bytes) -> np.ndarray:
+    """A hash for each word between ASCII white space, A-Z taken as a-z; the same in every process."""
+    words = raw.translate(LOWER).split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """One Arrow list per array, without making Python objects of the elements."""
     ends = np.cumsum([0, *map(len, values)], dtype=np.int32)

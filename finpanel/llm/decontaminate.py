@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.llm.batches import written
+from finpanel.llm.bits import bit_table, may_have
 
 SHINGLE = 3
-FILTER_BITS = 1 << 20
 OTHERS = "".join(chr(c) for c in range(128) if chr(c) not in string.ascii_letters + string.digits)
 
 
@@ -55,26 +55,6 @@ def window_shingles(windows: DataFrame) -> DataFrame:
             .withColumn("shingle", hashed))
 
 
-def bit_table(shingles: DataFrame) -> Column:
-    """FILTER_BITS bits as an array of numbers, two set for each shingle."""
-    bit = F.explode(F.array(*[F.shiftrightunsigned("shingle", s).bitwiseAND(F.lit(FILTER_BITS - 1)) for s in (0, 32)]))
-    rows = (shingles.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).collect())
-    table = [0] * (FILTER_BITS // 64)
-    for r in rows:
-        table[r["at"]] = r["bits"]
-    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
-
-
-def may_have(table: Column, hashed: Column) -> Column:
-    tests = []
-    for s in (0, 32):
-        bit = F.shiftrightunsigned(hashed, s).bitwiseAND(F.lit(FILTER_BITS - 1))
-        word = F.get(table, F.shiftright(bit, 6).cast("int"))
-        tests.append(F.getbit(word, bit.bitwiseAND(F.lit(63)).cast("int")) == 1)
-    return tests[0] & tests[1]
-
-
 def find_places(docs: DataFrame, table: Column, lengths: list[int], window: int) -> DataFrame:
     """Each document with its number of words and the places of shingles that windows may have."""
     words, n = F.col("words"), F.size("words")
@@ -107,7 +87,7 @@ def contamination(df: DataFrame, items: DataFrame, window: int = 10, id_column:
     lengths = sorted(r["length"] for r in shingles.select("length").distinct().collect())
     docs = df.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"),
                      plain_words(F.col(text_column)).alias("words"))
-    found = written(find_places(docs, bit_table(shingles), lengths, window), "places")
+    found = written(find_places(docs, bit_table(shingles, "shingle"), lengths, window), "places")
 
     places = found.select("id", "text_hash", "n_words", F.explode("places").alias("p")).select(
         "id", "text_hash", "n_words", "p.*")

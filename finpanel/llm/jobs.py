@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.llm import bpe, decontaminate, host_rules, notices, secrets, sharding
+from finpanel.llm import bpe, decontaminate, host_rules, interpolation, notices, secrets, sharding, shingle_join
 
 SHARDS = 24
 
@@ -45,6 +45,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                         digest(joined(F.col("items"))).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a bigram model of the training documents."""
+    return interpolation.score(table(spark, tables_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard, now and with one more shard, and its slot in the shard."""
     tree = sharding.regular_tree(SHARDS)
@@ -60,6 +65,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "host_rate")
 
 
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return shingle_join.near_copies(table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document names, and where the first and last plain mention starts."""
     found = notices.find_notices(table(spark, tables_dir, "documents"))
