@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.llm import bpe, decontaminate, host_rules, interpolation, notices, secrets, sharding, shingle_join
+from finpanel.llm import bpe, decontaminate, host_rules, interpolation, notices, passages, secrets, sharding, shingle_join
 
 SHARDS = 24
 
@@ -58,6 +58,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("slot").cast("long").alias("slot"), "grown_shard")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, small changes allowed."""
+    return passages.shared_passages(table(spark, tables_dir, "documents"), min_words=50)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document, and whether it and its source pass the quality rules."""
     return host_rules.judge(table(spark, tables_dir, "documents")).select(
