@@ -180,4 +180,5 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, order: Column |
         field("Content-Type", content), field("Content-Length", F.length(block).cast("string")), F.lit(CRLF))
     # A record ends with two line breaks, the second of which is the line end of the text writer.
     record = F.concat(fields.cast("binary"), block, F.lit(CRLF).cast("binary")).cast("string")
-    joined.select(record.alias("value")).write.option("lineSep", CRLF).option("compression", "gzip").text(warc_path)
+    joined.select(record.alias("value")).write.option("lineSep", CRLF).option(
+        "compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(warc_path)
