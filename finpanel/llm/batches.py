@@ -45,6 +45,12 @@ def word_hashes(raw: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values. Sorting hashes is much faster than numpy.unique, which puts them in a hash table."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """One Arrow list per array, without making Python objects of the elements."""
     ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
@@ -52,6 +58,36 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, kind))
 
 
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, dict[str, np.ndarray]]]:
+    """The rows of a sorted partition by their integer keys; a group may span several batches."""
+    kept: dict[str, np.ndarray] = {}
+    for b in batches:
+        if not b.num_rows:
+            continue
+        columns = {c: b[c].to_numpy(zero_copy_only=False) for c in b.schema.names}
+        if kept:
+            columns = {c: np.concatenate([kept[c], x]) for c, x in columns.items()}
+        cuts = np.flatnonzero(np.any([np.diff(columns[k]) != 0 for k in keys], axis=0)) + 1
+        starts = [0, *cuts.tolist()]
+        for a, z in zip(starts, starts[1:]):
+            yield tuple(int(columns[k][a]) for k in keys), {c: x[a:z] for c, x in columns.items()}
+        kept = {c: x[starts[-1]:] for c, x in columns.items()}
+    if kept:
+        yield tuple(int(kept[k][0]) for k in keys), kept
+
+
+def merged(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Small batches put together, so that each one sent to Spark is worth its cost."""
+    held: list[pa.RecordBatch] = []
+    for b in batches:
+        held.append(b)
+        if len(held) >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 

@@ -15,6 +15,7 @@ the same order. A frequent word is one key per chunk however often it occurs.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.llm.batches import MIX, small_batches, utf8, word_hashes, written
+from finpanel.llm.batches import MIX, distinct, small_batches, utf8, word_hashes, written
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 RANGE_TOKENS = 2_000_000
 END, START = np.uint64(0x51ED270B7F3C2A1D), np.uint64(0x2545F4914F6CDD1C)
+TOKENS, PAIRS = 0, 1
 FOLDS = 10
 ROUNDS = 12
 MOST_BUCKETS = 64
@@ -39,20 +41,20 @@ def chunks(docs: DataFrame) -> DataFrame:
 
     def packed(rows: list[tuple[pa.Array, list[int], list[np.ndarray]]]) -> pa.RecordBatch:
         tokens = [t for _, _, part in rows for t in part]
-        distinct, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        known, places = np.unique(np.concatenate(tokens), return_inverse=True)
         ids = pa.concat_arrays([r[0] for r in rows])
         return pa.RecordBatch.from_pydict({
             "chunk": pa.array([uuid.uuid4().int >> 65], pa.int64()),
             "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             "folds": pa.array([[f for r in rows for f in r[1]]], pa.list_(pa.int32())),
             "lengths": pa.array([list(map(len, tokens))], pa.list_(pa.int64())),
-            "distinct": pa.array([distinct.tobytes()], pa.binary()),
+            "distinct": pa.array([known.tobytes()], pa.binary()),
             "places": pa.array([places.astype(np.uint32).tobytes()], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for b in small_batches(batches, "text"):
-            tokens = [np.append(word_hashes(raw), END) | np.uint64(1) for raw in utf8(b["text"])]
+            tokens = [np.append(word_hashes(raw), END) for raw in utf8(b["text"])]
             rows.append((b["id"], b["fold"].to_pylist(), tokens))
             size += sum(map(len, tokens))
             if size >= CHUNK_TOKENS:
@@ -66,67 +68,89 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 
 class Chunk:
-    """Tokens of a chunk with their contexts, and its sorted distinct keys.
-
-    Keys of single tokens are odd, those of pairs and of the start of a text are even.
-    """
+    """Tokens of a chunk as places in ``distinct``, and ``pairs``, each one's hash with the token before."""
 
     def __init__(self, row):
         self.lengths = np.asarray(row["lengths"], np.int64)
-        self.folds = np.repeat(np.asarray(row["folds"], np.int64), self.lengths)
-        self.tokens = np.frombuffer(row["distinct"], np.uint64)[np.frombuffer(row["places"], np.uint32)]
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.context = np.roll(self.tokens, 1)
-        self.context[self.starts] = START
-        pairs = (self.context * MIX) ^ self.tokens
-        pairs = (pairs ^ (pairs >> np.uint64(31))) * MIX & ~np.uint64(1)
-        every = np.concatenate([self.tokens, pairs, self.context[self.starts]])
-        self.keys, places = np.unique(every, return_inverse=True)
-        n = len(self.tokens)
-        self.token_at, self.pair_at = places[:n], places[n:2 * n]
-        self.context_at = np.searchsorted(self.keys, self.context)
-        self.fold_of = np.concatenate([self.folds, self.folds, self.folds[self.starts]])
-        self.at = places
-
-    def counts(self, keep: np.ndarray) -> np.ndarray:
-        return np.bincount(self.at[keep], minlength=len(self.keys)).astype(np.uint32)
+        self.folds = np.repeat(np.asarray(row["folds"], np.int8), self.lengths)
+        self.distinct = np.frombuffer(row["distinct"], np.uint64)
+        self.places = np.frombuffer(row["places"], np.uint32)
+        tokens = self.distinct[self.places]
+        before = np.roll(tokens, 1)
+        before[self.starts] = START
+        self.pairs = (before * MIX) ^ tokens
+        self.pairs = (self.pairs ^ (self.pairs >> np.uint64(31))) * MIX
+
+    def keys(self) -> list[np.ndarray]:
+        """Sorted distinct hashes of the tokens and of the pairs."""
+        return [self.distinct, distinct(self.pairs)]
+
+    def counts(self, pairs: np.ndarray, keep: np.ndarray) -> list[np.ndarray]:
+        """How often the kept tokens have each of the keys."""
+        own = np.sort(self.pairs[keep])
+        return [np.bincount(self.places[keep], minlength=len(self.distinct)),
+                np.searchsorted(own, pairs, "right") - np.searchsorted(own, pairs, "left")]
+
+    def looked_up(self, counts: dict[int, np.ndarray], texts: int, keep) -> np.ndarray:
+        """Rows of corpus counts for the kept tokens: the pair, the token before, the token.
+
+        ``texts`` counts for the start of a text, which comes before its first token.
+        """
+        token = counts[TOKENS][self.places]
+        context = np.roll(token, 1)
+        context[self.starts] = texts
+        pair = counts[PAIRS][np.unique(self.pairs, return_inverse=True)[1][keep]]
+        return np.column_stack([pair, context[keep], token[keep]])
+
+
+def small(counts: np.ndarray) -> bytes:
+    """Counts as compressed bytes; most are 1."""
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def large(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.int64)
 
 
 def corpus_counts(packed: DataFrame, ranges: int) -> DataFrame:
-    """For each chunk and key range, the training and development counts of the chunk's keys.
+    """For each chunk, kind of key and key range, the training and development counts of its keys.
 
     ``words`` is the number of distinct tokens of the range in training, given once per range.
     """
-    width = (1 << 64) // ranges + 1
+    cuts = np.array([k * ((1 << 64) // ranges) for k in range(1, ranges)], np.uint64)
 
     def sent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, row in frame.iterrows():
                 c = Chunk(row)
-                train, dev = c.counts(c.fold_of != 0), c.counts(c.fold_of == 1)
-                cuts = np.searchsorted(c.keys, np.array([k * width for k in range(1, ranges)], np.uint64))
-                cuts = [0, *cuts.tolist(), len(c.keys)]
-                yield pd.DataFrame([{"range": k, "chunk": row["chunk"], "keys": c.keys[a:b].tobytes(),
-                                     "train": train[a:b].tobytes(), "dev": dev[a:b].tobytes()}
-                                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
+                keys = c.keys()
+                train, dev = c.counts(keys[PAIRS], c.folds != 0), c.counts(keys[PAIRS], c.folds == 1)
+                for kind in (TOKENS, PAIRS):
+                    at = [0, *np.searchsorted(keys[kind], cuts).tolist(), len(keys[kind])]
+                    yield pd.DataFrame([{"kind": kind, "range": k, "chunk": row["chunk"], "keys": keys[kind][a:b].tobytes(),
+                                         "train": small(train[kind][a:b]), "dev": small(dev[kind][a:b])}
+                                        for k, (a, b) in enumerate(zip(at, at[1:]))])
 
     def added(group: pd.DataFrame) -> pd.DataFrame:
         keys, at = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]]), return_inverse=True)
-        sums = {c: np.bincount(at, np.concatenate([np.frombuffer(x, np.uint32) for x in group[c]])).astype(np.int64)
-                for c in ("train", "dev")}
+        sums = {c: np.bincount(at, np.concatenate(list(map(large, group[c]))), len(keys)) for c in ("train", "dev")}
         ends = np.cumsum([len(k) // 8 for k in group["keys"]])
-        words = int(((keys & np.uint64(1)) == 1)[sums["train"] > 0].sum())
-        return pd.DataFrame({"chunk": group["chunk"], "range": group["range"],
-                             **{c: [sums[c][x].tobytes() for x in np.split(at, ends[:-1])] for c in sums},
+        words = int((sums["train"] > 0).sum()) if group["kind"].iloc[0] == TOKENS else 0
+        return pd.DataFrame({"chunk": group["chunk"], "kind": group["kind"], "range": group["range"],
+                             **{c: [small(sums[c][x]) for x in np.split(at, ends[:-1])] for c in sums},
                              "words": [words] + [0] * (len(group) - 1)})
 
-    blocks = packed.mapInPandas(sent, "range int, chunk long, keys binary, train binary, dev binary")
-    return blocks.groupBy("range").applyInPandas(added, "chunk long, range int, train binary, dev binary, words long")
+    blocks = packed.mapInPandas(sent, "kind int, range int, chunk long, keys binary, train binary, dev binary")
+    return (blocks.groupBy("kind", "range")
+            .applyInPandas(added, "chunk long, kind int, range int, train binary, dev binary, words long"))
 
 
-def with_counts(parts: pd.DataFrame) -> dict[str, np.ndarray]:
+def gathered(parts: pd.DataFrame, column: str) -> dict[int, np.ndarray]:
+    """A chunk's corpus counts by kind, in the order of its keys."""
     parts = parts.sort_values("range")
-    return {c: np.concatenate([np.frombuffer(x, np.int64) for x in parts[c]]) for c in ("train", "dev")}
+    return {kind: np.concatenate([np.empty(0, np.int64), *map(large, parts[column][parts["kind"] == kind])])
+            for kind in (TOKENS, PAIRS)}
 
 
 def bucket(count: Column) -> Column:
@@ -172,16 +196,17 @@ def score(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
     docs = df.select(F.col(id_column).alias("id"), fold.cast("int").alias("fold"), F.col(text_column).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     packed = written(chunks(docs), "chunks")
-    sizes = packed.select(F.explode(F.arrays_zip("folds", "lengths")).alias("d")).agg(
-        *[F.coalesce(F.sum(F.when(c, F.col("d.lengths"))), F.lit(0)).alias(n)
-          for n, c in (("all", F.lit(True)), ("train", F.col("d.folds") != 0), ("dev", F.col("d.folds") == 1))]).first()
+    sizes = packed.select(F.explode(F.arrays_zip("folds", "lengths")).alias("d")).agg(*[
+        F.coalesce(F.sum(F.when(c, of)), F.lit(0)).alias(n + what)
+        for n, c in (("all", F.lit(True)), ("train", F.col("d.folds") != 0), ("dev", F.col("d.folds") == 1))
+        for what, of in (("", F.col("d.lengths")), ("_texts", F.lit(1)))]).first()
     counts = written(corpus_counts(packed, sizes["all"] // RANGE_TOKENS + 1), "counts")
     words = counts.agg(F.coalesce(F.sum("words"), F.lit(0)).alias("v")).first()["v"]
 
     def held(chunk: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        c, n = Chunk(chunk.iloc[0]), with_counts(parts)
-        rest, dev = n["train"] - n["dev"], c.folds == 1
-        rows = np.column_stack([rest[c.pair_at[dev]], rest[c.context_at[dev]], rest[c.token_at[dev]]])
+        c, train, dev = Chunk(chunk.iloc[0]), gathered(parts, "train"), gathered(parts, "dev")
+        rest = {kind: train[kind] - dev[kind] for kind in train}
+        rows = c.looked_up(rest, sizes["train_texts"] - sizes["dev_texts"], c.folds == 1)
         frame = pd.DataFrame(rows, columns=["pair", "context", "token"])
         return frame.groupby(["pair", "context", "token"], as_index=False).size().rename(columns={"size": "n"})
 
@@ -192,8 +217,8 @@ def score(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
     table, train = np.array(weights), sizes["train"]
 
     def scored(chunk: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        c, n = Chunk(chunk.iloc[0]), with_counts(parts)["train"]
-        pair, context, token = n[c.pair_at], n[c.context_at], n[c.token_at]
+        c = Chunk(chunk.iloc[0])
+        pair, context, token = c.looked_up(gathered(parts, "train"), sizes["train_texts"], slice(None)).T
         w = table[np.where(context > 0, np.log2(np.maximum(context, 1)).astype(int) + 1, 0)]
         p = (w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * token / max(train, 1) + w[:, 2] / (words + 1))
         base = np.log10((token + 0.1) / (train + 0.1 * (words + 1)))
