@@ -21,13 +21,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.llm.batches import MIX, lists, small_batches, utf8, word_hashes, written
+from finpanel.llm.batches import MIX, distinct, groups, lists, merged, small_batches, utf8, word_hashes, written
 from finpanel.llm.bits import bit_table, may_have
 from finpanel.llm.components import components
 
@@ -45,7 +44,7 @@ def shingles(raw: bytes, words: int) -> np.ndarray:
     for k in range(n):
         out = (out ^ h[k:len(h) - n + 1 + k]) * MIX
         out ^= out >> np.uint64(29)
-    return np.unique(out)
+    return distinct(out)
 
 
 def band(size: int, percent: int) -> int:
@@ -85,34 +84,32 @@ def similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> n
     return 100 * common >= percent * (a + b - common)
 
 
-def compare_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
+def compare_tile(tile: dict[str, np.ndarray], percent: int) -> np.ndarray:
     """Pairs of ``tile`` that are not connected and may be similar by their sizes and bitmaps.
 
     Rows have ``id``, ``component``, ``n``, ``bits`` and ``side``: pairs have one row of each side, or two
     of side 2.
     """
-    tile = tile.sort_values("n", ignore_index=True)
-    n, component, side = (tile[c].to_numpy() for c in ("n", "component", "side"))
-    sizes = tile["bits"].map(len).to_numpy()
-    left, right = [], []
+    order = np.argsort(tile["n"], kind="stable")
+    ids, component, n, bits, side = (tile[c][order] for c in ("id", "component", "n", "bits", "side"))
+    sizes = np.fromiter(map(len, bits), np.int64, len(bits))
+    found = [np.empty((0, 2), np.int64)]
     for size in np.unique(sizes):
         # Bitmaps of this length against those as long or longer, which are folded to it.
         near = np.flatnonzero((sizes >= size) & (n <= n[sizes == size].max() * 100 / percent))
-        flat = np.array([np.bitwise_xor.reduce(np.frombuffer(tile["bits"][k], np.uint8).reshape(-1, size), axis=0)
-                         for k in near]).view(np.uint64)
-        for k in np.flatnonzero(sizes[near] == size):
-            me = near[k]
-            end = np.searchsorted(n[near], n[me] * 100 / percent + 1e-6, "right")
-            others = slice(k + 1, end)
-            differ = np.bitwise_count(flat[others] ^ flat[k]).sum(axis=1, dtype=np.int64)
-            them = near[others]
-            common = (n[them] + n[me] - differ) // 2
-            ok = (similar(common, n[them], n[me], percent) & (component[them] != component[me])
-                  & ((side[them] != side[me]) | (side[me] == 2)))
-            left.append(np.full(int(ok.sum()), me))
-            right.append(them[ok])
-    a, b = (tile["id"].to_numpy()[np.concatenate(x).astype(int)] if x else [] for x in (left, right))
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}, dtype="int64")
+        flat = np.array([np.bitwise_xor.reduce(np.frombuffer(bits[k], np.uint8).reshape(-1, size), axis=0)
+                         if sizes[k] > size else np.frombuffer(bits[k], np.uint8) for k in near]).view(np.uint64)
+        ends = np.searchsorted(n[near], n[near] * 100 / percent + 1e-6, "right")
+        for k in np.flatnonzero((sizes[near] == size) & (ends > np.arange(len(near)) + 1)):
+            me, them = near[k], near[k + 1:ends[k]]
+            open_pairs = (component[them] != component[me]) & ((side[them] != side[me]) | (side[me] == 2))
+            if not open_pairs.any():
+                continue
+            differ = np.bitwise_count(flat[k + 1:ends[k]] ^ flat[k]).sum(axis=1, dtype=np.int64)
+            ok = open_pairs & similar((n[them] + n[me] - differ) // 2, n[them], n[me], percent)
+            if ok.any():
+                found.append(np.column_stack([np.full(int(ok.sum()), ids[me]), ids[them[ok]]]))
+    return np.sort(np.concatenate(found), axis=1)
 
 
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -191,8 +188,15 @@ def near_copies(df: DataFrame, words: int = 4, percent: int = 85, id_column: str
             .select("part", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "id", "component",
                     F.when(F.col("tile") == F.col("other"), 2).when(F.col("tile") < F.col("other"), 0).otherwise(1).alias("side")))
     rows = rows.join(sets.select("id", "n", "bits").dropDuplicates(["id"]), "id")
-    more = rows.groupBy("part", "i", "j").applyInPandas(lambda t: compare_tile(t, percent), "a long, b long").distinct()
-    more = written(more, "pairs")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groups(batches, ["part", "i", "j"]):
+            pairs = compare_tile(tile, percent)
+            if len(pairs):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    tiled = rows.repartition("part", "i", "j").sortWithinPartitions("part", "i", "j")
+    more = written(tiled.mapInArrow(lambda b: merged(compared(b)), "a long, b long").distinct(), "pairs")
     every = links.unionByName(verified(more, docs, words, percent))
     every = every.unionByName(nodes.filter("id != node").select(F.col("id").alias("a"), F.col("node").alias("b")))
     final = components(every).withColumnRenamed("node", "id")
