@@ -13,62 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.functions.columns import (RATIOS, normalize_key, period_label,
+from finpanel.functions.columns import (FREQ_ANNUAL, FREQ_QUARTERLY, RATIOS, normalize_key, period_label,
                                         period_sort_key, ustrip)
 
 CELL_KEY = ["freq", "ratio", "ticker", "label"]
-# Largest label axis attached to every key row as a literal; a bigger axis
-# is joined by salting instead.
-MAX_LITERAL_AXIS = 10_000
-SALT_BUCKETS = 64
+FREQS = (FREQ_ANNUAL, FREQ_QUARTERLY)
 
 
 class KeyCollision(RuntimeError):
     """Stored keys that become equal after normalising."""
 
 
-def densify(keys: DataFrame, axis: DataFrame, on: Sequence[str] = (),
-            max_literal_rows: int = MAX_LITERAL_AXIS,
-            buckets: int = SALT_BUCKETS) -> DataFrame:
+def densify(keys: DataFrame, axis: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair every row of ``keys`` with every ``axis`` row sharing ``on``.
 
-    This is how a dense panel gets its empty cells. The axis (period
-    labels) is small and bounded by the time span; at most one row more
-    than the bound is fetched to check it. Under the bound it is collected and attached to each key row as
-    a literal array that is exploded in place: no join and no shuffle of
-    ``keys``. Above the bound, ``keys`` rows are spread over ``buckets``
-    salts and the axis is copied once per salt, so no task receives a whole
-    ``on`` group.
+    This is how a dense panel gets its empty cells. The axis (period labels) is first gathered to one
+    row per ``on`` group, which the time span bounds; each key row is joined with its group's row
+    and exploded in place.
     """
     on = list(on)
     extra = [c for c in axis.columns if c not in on]
-    # At most max_literal_rows + 1 rows reach the Spark driver.
-    sample = axis.limit(max_literal_rows + 1).collect()
-    if len(sample) <= max_literal_rows:
-        groups: dict[tuple, list] = {}
-        for r in sample:
-            groups.setdefault(tuple(r[c] for c in on), []).append(
-                F.struct(*[F.lit(r[c]).alias(c) for c in extra]))
-        expr = None
-        for key, items in groups.items():
-            arr = F.array(*items)
-            cond = None
-            for c, v in zip(on, key):
-                eq = F.col(c).eqNullSafe(F.lit(v))
-                cond = eq if cond is None else cond & eq
-            if cond is None:
-                expr = arr
-            else:
-                expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-        if expr is None:
-            return keys.limit(0).select(*keys.columns, *[F.lit(None).cast(t).alias(c)
-                                                         for c, t in axis.dtypes if c in extra])
-        return (keys.select("*", F.explode(expr).alias("_axis"))
-                .select(*keys.columns, *[F.col(f"_axis.{c}").alias(c) for c in extra]))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys.columns]), F.lit(buckets))
-    k = keys.withColumn("_salt", salt)
-    a = axis.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return k.join(a, on + ["_salt"]).drop("_salt")
+    gathered = axis.groupBy(*on).agg(F.collect_list(F.struct(*extra)).alias("_axis"))
+    return (keys.join(gathered, on).withColumn("_axis", F.explode("_axis"))
+            .select(*keys.columns, *[F.col(f"_axis.{c}").alias(c) for c in extra]))
 
 
 def ratio_cells(records: DataFrame, order_col: str) -> DataFrame:
@@ -151,7 +118,9 @@ def merge_preserve(stored: DataFrame, new: DataFrame, members: DataFrame) -> Dat
     live = new.filter(F.col("value").isNotNull()).select("freq", "ratio").distinct()
     new_labels = new.join(live, ["freq", "ratio"], "left_semi").select("freq", "ratio", "label")
     labels = stored.select("freq", "ratio", "label").unionByName(new_labels).distinct()
-    grid = densify(members.select("ticker").distinct(), labels)
+    panels = F.array(*[F.struct(F.lit(f).alias("freq"), F.lit(r).alias("ratio")) for f in FREQS for r in RATIOS])
+    keys = members.select("ticker").distinct().select("ticker", F.inline(panels))
+    grid = densify(keys, labels, on=["freq", "ratio"])
     s = stored.filter(F.col("value").isNotNull()).withColumnRenamed("value", "old")
     n = new.filter(F.col("value").isNotNull()).withColumnRenamed("value", "fresh")
     vals = s.join(n, CELL_KEY, "full_outer") \
@@ -202,18 +171,10 @@ def ignored_restatements(stored: DataFrame, new: DataFrame, members: DataFrame)
             .select(*keys, "stored_value", "new_value"))
 
 
-def ordered_labels(panel: DataFrame, max_labels: int = MAX_LITERAL_AXIS) -> list[str]:
-    """Distinct labels of a panel in period order.
-
-    The label axis is small (bounded by the time span); at most
-    ``max_labels`` + 1 labels are fetched, and a wider axis is refused,
-    since it could not become sheet columns anyway.
-    """
+def ordered_labels(panel: DataFrame) -> list[str]:
+    """Distinct labels of a panel in period order: the columns of its sheet, bounded by the time span."""
     rows = (panel.select(ustrip("label").alias("label")).distinct()
-            .select("label", period_sort_key(F.col("label")).alias("k"))
-            .orderBy("k").limit(max_labels + 1).collect())
-    if len(rows) > max_labels:
-        raise ValueError(f"more than {max_labels} labels: too wide for a sheet")
+            .orderBy(period_sort_key(F.col("label"))).collect())
     return [r["label"] for r in rows]
 
 

@@ -47,8 +47,8 @@ def share_observations(shares: DataFrame) -> DataFrame:
 def latest_quotes(prices: DataFrame) -> DataFrame:
     """Per ticker, the valid close with the greatest (wall-clock time, seq).
 
-    A max over a struct: partial aggregation collapses a dense ticker on
-    the map side, so no task receives all of its rows.
+    Partial aggregation collapses a dense ticker on the map side, so no
+    task receives all of its rows.
     """
     best = F.max(F.struct("local_time", "seq", "close"))
     return (price_observations(prices).filter(F.col("close").isNotNull())
@@ -104,11 +104,13 @@ def latest_price_date(prices: DataFrame) -> dt.date | None:
     return row["d"] if row else None
 
 
-def price_history_window(prices: DataFrame, shares: DataFrame, as_of: dt.date,
+def price_history_window(prices: DataFrame, shares: DataFrame, as_of: dt.date | None,
                          price_years: int = 10,
                          shares_since: dt.date = dt.date(2010, 1, 1)) -> DataFrame:
     """Observations a refresh may see: prices from ``as_of`` minus ``price_years``
-    calendar years (at 00:00), share counts from ``shares_since``."""
+    calendar years (at 00:00), share counts from ``shares_since``. Without a date,
+    as when there are no prices, all prices count."""
+    as_of = as_of or dt.date(price_years + 1, 1, 1)
     start = F.add_months(F.lit(as_of), -12 * price_years).cast("timestamp_ntz")
     # A coarse bound on the stored instant (two days of slack covers any
     # zone offset) lets the Parquet scan skip older row groups; the exact

@@ -86,20 +86,20 @@ def summary_cells(cells: DataFrame, pick: DataFrame | None = None) -> DataFrame:
 
 
 def _concept_of(label, prefixes: Sequence[tuple[str, str]]) -> F.Column:
-    """The concept whose prefix starts the stripped label (prefixes do not
+    """The prefix that starts the stripped label (prefixes do not
     overlap, so at most one applies)."""
     lab = ustrip(label)
     expr = None
-    for concept, prefix in prefixes:
+    for _, prefix in prefixes:
         cond = lab.startswith(prefix)
-        expr = F.when(cond, F.lit(concept)) if expr is None else expr.when(cond, F.lit(concept))
+        expr = F.when(cond, F.lit(prefix)) if expr is None else expr.when(cond, F.lit(prefix))
     return expr
 
 
 def summary_line_items(scells: DataFrame,
                        prefixes: Sequence[tuple[str, str]] = KR_CONCEPT_PREFIXES) -> DataFrame:
     """Per ticker and concept, the first row whose stripped label starts with
-    the concept's prefix."""
+    the concept's prefix. Concepts go by their prefixes."""
     rows = scells.select("ticker", "row_no", "row_label").distinct()
     return (rows.select("ticker", _concept_of(F.col("row_label"), prefixes).alias("concept"),
                         "row_no", "row_label")
@@ -135,8 +135,8 @@ def reported_values(scells: DataFrame,
         .select("ticker", "col_no", "freq", "period_end")
     vals = (scells.join(items, ["ticker", "row_no"])
             .groupBy("ticker", "col_no")
-            .agg(*[F.max(F.when(F.col("concept") == c, F.col("value"))).alias(c)
-                   for c, _ in prefixes]))
+            .agg(*[F.max(F.when(F.col("concept") == prefix, F.col("value"))).alias(c)
+                   for c, prefix in prefixes]))
     rec = cols.join(vals, ["ticker", "col_no"], "left")
     concepts = [c for c, _ in prefixes]
     # Leftmost column per key: the smallest col_no carries its values along.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.columns import collapse_space, pad_code, ustrip, vendor_symbol
 from finpanel.operators.pages import bodies, latest_of_kind, require_no_failure
 from finpanel.session import materialize
-from finpanel.sources.html import html_cells, html_links, page_title
+from finpanel.sources.html import html_cells, html_links, html_titles
 
 KR_MIN_SCRAPED = 180
 
@@ -92,9 +92,9 @@ def profile_names(raw_pages: DataFrame) -> DataFrame:
     """Names from the title of each code's latest profile page that did not fail:
     the part before the first ':' (or the whole title), stripped."""
     latest = latest_of_kind(raw_pages, ["profile"])
-    title = ustrip(page_title(F.coalesce(F.col("body"), F.lit(""))))
+    title = ustrip("title")
     name = F.when(title.contains(":"), ustrip(F.substring_index(title, ":", 1))).otherwise(title)
-    return bodies(raw_pages, latest).select("ticker", name.alias("name"))
+    return html_titles(bodies(raw_pages, latest)).select("ticker", name.alias("name"))
 
 
 def _blank(c) -> F.Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.columns import collapse_space, period_label
+from finpanel.operators import history as H
 from finpanel.operators import panel as P
 from finpanel.operators import prices as PR
 from finpanel.operators import statements as ST
@@ -37,7 +38,7 @@ from finpanel.operators.summary import summary_period_columns as _period_columns
 from finpanel.operators.summary import summary_table_pick as _table_pick
 from finpanel.operators import universe as U
 from finpanel.plans import refresh as R
-from finpanel.session import new_work_path
+from finpanel.session import materialize, new_work_path
 from finpanel.sources.html import html_cells
 from finpanel.sources.store import PanelStore
 from finpanel.sources.tables import Tables
@@ -57,10 +58,11 @@ def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table of every landed page (fetches that did not fail) as cells,
-    with the header texts above each column."""
+    with the header texts above each column. A column without body cells has one
+    row with no row number and text, so tables of header rows only are listed too."""
     raw = Tables(spark, data_dir).raw_pages()
     pages = raw.filter((F.col("status") < 400) & F.col("body").isNotNull())
-    cells = html_cells(pages).withColumn("text", collapse_space("text"))
+    cells = materialize(html_cells(pages).withColumn("text", collapse_space("text")))
     header = (cells.filter(F.col("part") == "header")
               .groupBy("fetch_id", "table_no", "col_no")
               .agg(F.sort_array(F.collect_list(F.struct("row_no", "text"))).alias("h"))
@@ -68,7 +70,7 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.transform("h", lambda x: x["text"]).alias("headers")))
     body = cells.filter(F.col("part") == "body")
     meta = raw.select("fetch_id", "kind", "ticker", "page_no")
-    return (body.join(header, ["fetch_id", "table_no", "col_no"], "left")
+    return (body.join(header, ["fetch_id", "table_no", "col_no"], "full")
             .join(meta, "fetch_id")
             .select("fetch_id", "kind", "ticker", "page_no", "table_no", "row_no",
                     "col_no", "headers", "text"))
@@ -126,6 +128,16 @@ def member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.member_changes(P.normalized_store(t.stored_cells()), members_by_market(t))
 
 
+def panel_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel version with its cell counts and what it changed."""
+    return H.version_changes(Tables(spark, data_dir).read("panel_versions"))
+
+
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members that joined and left with each refresh."""
+    return H.member_history(Tables(spark, data_dir).read("panel_versions"))
+
+
 # ------------------------------------------------------------------ US inputs
 
 

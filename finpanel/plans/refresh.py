@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.functions.columns import FREQ_ANNUAL, RATIOS
+from finpanel.functions.columns import FREQ_ANNUAL, RATIOS, normalize_key, normalize_us_key
 from finpanel.operators import panel as P
 from finpanel.operators.feeds import price_feed_rows
 from finpanel.operators.ratios import ANNUAL_START, QUARTERLY_START, derived_ratio_records
@@ -40,9 +40,9 @@ class RefreshResult:
 
 # ---------------------------------------------------------------- US batch
 def member_records_us(records: DataFrame, members: DataFrame) -> DataFrame:
-    """Records of current members (tickers compared upper-case)."""
-    m = members.select(F.upper("ticker").alias("_k"))
-    return records.join(m, F.upper(records["ticker"]) == m["_k"], "left_semi")
+    """Records of current members under their normalised keys."""
+    keyed = records.withColumn("ticker", normalize_us_key("ticker"))
+    return keyed.join(members.select(normalize_us_key("ticker").alias("ticker")), "ticker", "left_semi")
 
 
 def derived_panel_cells(tables: Tables, members: DataFrame | None = None,
@@ -86,11 +86,11 @@ def reported_panel_cells(batch: ReportedBatch) -> DataFrame:
 
 # ---------------------------------------------------------------- refresh
 def stored_cells_of(store: PanelStore, seed: DataFrame | None, market: str) -> DataFrame:
-    """The latest store version, or the seed cells when the store is empty."""
+    """The latest store version, the seed cells when the store is empty, or no cells."""
     latest = store.read_latest()
     cells = latest if latest is not None else seed
     if cells is None:
-        return seed.limit(0)
+        return store.spark.createDataFrame([], STORED_CELLS)
     return cells.filter(F.col("market") == market)
 
 
@@ -116,17 +116,17 @@ def _refresh(store: PanelStore, seed: DataFrame | None, market: str, members: Da
     raw_stored = stored_cells_of(store, seed, market)
     P.require_no_collisions(raw_stored)
     stored = P.normalized_store(raw_stored)
-    merged = P.merge_preserve(stored, new_cells, members)
-    version = store.write(merged.select(F.lit(market).alias("market"), *P.CELL_KEY, "value"))
-    written = (store.spark.read.schema(STORED_CELLS).parquet(version)
-               .filter(F.col("market") == market)
-               .select(*P.CELL_KEY, "value"))
-    n_members = members.count()
-    n_failures = failures.count()
-    summary = run_summary(written, n_members, records, n_failures)
-    summary.write.mode("errorifexists").parquet(f"{version}/_summary")
-    return RefreshResult(written, store.spark.read.parquet(f"{version}/_summary"),
-                         failures, version)
+    key = normalize_key(F.lit(market), F.col("ticker")).alias("ticker")
+    members = members.select(key).distinct()
+    merged = P.merge_preserve(stored, new_cells.withColumn("ticker", key), members)
+    version = store.prepare(merged.select(F.lit(market).alias("market"), *P.CELL_KEY, "value"))
+    cells = store.cells(version).select(*P.CELL_KEY, "value")
+    failures.write.parquet(f"{version}/failures")
+    failures = store.spark.read.schema(failures.schema).parquet(f"{version}/failures")
+    summary = run_summary(cells, members.count(), records, failures.count())
+    summary.write.parquet(f"{version}/summary")
+    store.publish(version)
+    return RefreshResult(cells, store.spark.read.schema(summary.schema).parquet(f"{version}/summary"), failures, version)
 
 
 def refresh_derived(tables: Tables, store: PanelStore, seed: DataFrame | None = None,

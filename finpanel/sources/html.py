@@ -15,7 +15,9 @@ Parsing rules, close to what browsers and common table readers do:
   tables included; a nested table's text also counts in the outer cell;
 * a table's header is its ``thead`` rows, or else its leading rows made only
   of ``th`` cells; the other rows are body rows, numbered from 0;
-* ``colspan`` and ``rowspan`` repeat the cell's text over every slot;
+* ``colspan`` and ``rowspan`` repeat the cell's text over every slot, within the cell's section;
+* links count in hidden elements as well;
+* an end tag without its start in the same cell is ignored;
 * cell text is kept as written (entities decoded); jobs collapse or strip
   white space as they need;
 * missing end tags of cells and rows are implied by the next cell or row.
@@ -23,58 +25,65 @@ Parsing rules, close to what browsers and common table readers do:
 
 from __future__ import annotations
 
+import html
 import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
          "meta", "param", "source", "track", "wbr"}
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 _SKIP_TEXT = {"script", "style"}
+_TITLE = re.compile(r"<title[^>]*>(.*?)</title>", re.I | re.S)
+
+
+# Open elements that the start of another one ends, as far as they belong to the same table.
+_CELLS = {"td", "th"}
+_SECTIONS = {"thead", "tbody", "tfoot"}
+_ENDS = {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}} | dict.fromkeys(_SECTIONS, _CELLS | _SECTIONS | {"tr"})
 
 
 class _Table:
     def __init__(self, number: int):
         self.number = number
-        self.rows: list[tuple[str, list[tuple[bool, str, int, int]]]] = []
+        # (section, number of the section, cells) of each row
+        self.rows: list[tuple[str, int, list[tuple[bool, str, int, int]]]] = []
         self.row: list | None = None
         self.section = ""
+        self.section_no = 0
         self.cell: list | None = None  # [is_th, text parts, colspan, rowspan]
 
-    def close_cell(self):
-        if self.cell is not None:
-            if self.row is None:
-                self.open_row()
-            is_th, parts, cs, rs = self.cell
-            self.row.append((is_th, "".join(parts), cs, rs))
-            self.cell = None
+    def open_section(self, name: str):
+        self.close_row()
+        self.section = name
+        self.section_no += 1
 
     def open_row(self):
         self.close_row()
         self.row = []
-        self.rows.append((self.section, self.row))
+        self.rows.append((self.section, self.section_no, self.row))
 
-    def close_row(self):
+    def close_cell(self):
         if self.cell is not None:
-            c, self.cell = self.cell, None
+            cell, self.cell = self.cell, None
             if self.row is None:
-                self.row = []
-                self.rows.append((self.section, self.row))
-            is_th, parts, cs, rs = c
+                self.open_row()
+            is_th, parts, cs, rs = cell
             self.row.append((is_th, "".join(parts), cs, rs))
+
+    def close_row(self):
+        self.close_cell()
         self.row = None
 
 
 def _span(v: str | None) -> int:
     try:
-        n = int(v) if v is not None else 1
+        return max(int(v), 1) if v is not None else 1
     except ValueError:
         return 1
-    return min(max(n, 1), 1000)
 
 
 class PageParser(HTMLParser):
@@ -82,22 +91,45 @@ class PageParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[str] = []
+        self.stack: list[tuple[str, bool]] = []  # open elements: tag, td of class ctg
         self.hidden_depth = 0  # depth in ``stack`` where hiding started, 0 = visible
         self.tables: list[_Table] = []
         self.open_tables: list[_Table] = []
-        self.next_table = 0
-        self.links: list[list] = []  # [href, text parts, td classes]
+        self.links: list[list] = []  # [href, text parts, inside a td of class ctg]
         self.open_link: list | None = None
-        self.td_classes: list[list[str]] = []
         self.skip_text = 0
 
-    # -- element stack -------------------------------------------------
+    def _within_table(self, tags: set[str]) -> int | None:
+        """Index of the outermost open element of ``tags`` in the innermost open table."""
+        found = None
+        for k in range(len(self.stack) - 1, -1, -1):
+            if self.stack[k][0] == "table":
+                break
+            if self.stack[k][0] in tags:
+                found = k
+        return found
+
+    def _pop_from(self, index: int):
+        while len(self.stack) > index:
+            depth = len(self.stack)
+            tag, _ = self.stack.pop()
+            if tag == "a":
+                self.open_link = None
+            if not self.hidden_depth:
+                self._close(tag)
+            elif depth == self.hidden_depth:
+                self.hidden_depth = 0
+
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
             return
         a = dict(attrs)
-        self.stack.append(tag)
+        if tag in _ENDS and (k := self._within_table(_ENDS[tag])) is not None:
+            self._pop_from(k)
+        self.stack.append((tag, tag == "td" and "ctg" in (a.get("class") or "").split()))
+        if tag == "a":  # links count in hidden elements as well
+            self.open_link = [a.get("href") or "", [], any(ctg for _, ctg in self.stack)]
+            self.links.append(self.open_link)
         if self.hidden_depth:
             return
         if _HIDDEN.search(a.get("style") or ""):
@@ -107,94 +139,74 @@ class PageParser(HTMLParser):
             self.skip_text += 1
         t = self.open_tables[-1] if self.open_tables else None
         if tag == "table":
-            nt = _Table(self.next_table)
-            self.next_table += 1
-            self.open_tables.append(nt)
-            self.tables.append(nt)
-        elif t is not None and tag in ("thead", "tbody", "tfoot"):
-            t.close_row()
-            t.section = tag
+            self.open_tables.append(_Table(len(self.tables)))
+            self.tables.append(self.open_tables[-1])
+        elif t is not None and tag in _SECTIONS:
+            t.open_section(tag)
         elif t is not None and tag == "tr":
             t.open_row()
-        elif t is not None and tag in ("td", "th"):
+        elif t is not None and tag in _CELLS:
             t.close_cell()
-            if t.row is None:
-                t.open_row()
             t.cell = [tag == "th", [], _span(a.get("colspan")), _span(a.get("rowspan"))]
-        if tag in ("td", "th"):
-            self.td_classes.append((a.get("class") or "").split() if tag == "td" else [])
-        elif tag == "a":
-            cls = self.td_classes[-1] if self.td_classes else []
-            self.open_link = [a.get("href") or "", [], cls]
-            self.links.append(self.open_link)
 
     def handle_endtag(self, tag):
-        if tag in _VOID or tag not in self.stack:
-            return
-        while self.stack:
-            top = self.stack.pop()
-            depth = len(self.stack) + 1
-            if self.hidden_depth:
-                if depth == self.hidden_depth:
-                    self.hidden_depth = 0
-                if top == tag:
-                    return
-                continue
-            self._close(top)
-            if top == tag:
+        """Close the innermost open ``tag``, unless it lies outside the open cell or table."""
+        limits = {"table"} if tag in _ENDS else _CELLS | {"table"}
+        for k in range(len(self.stack) - 1, -1, -1):
+            if self.stack[k][0] == tag:
+                self._pop_from(k)
+                return
+            if tag != "table" and self.stack[k][0] in limits:
                 return
 
     def _close(self, tag):
         if tag in _SKIP_TEXT:
             self.skip_text = max(0, self.skip_text - 1)
         t = self.open_tables[-1] if self.open_tables else None
-        if tag == "table" and t is not None:
+        if t is None:
+            return
+        if tag == "table":
             t.close_row()
             self.open_tables.pop()
-        elif t is not None and tag in ("td", "th"):
+        elif tag in _CELLS:
             t.close_cell()
-        elif t is not None and tag == "tr":
+        elif tag == "tr":
             t.close_row()
-        elif t is not None and tag in ("thead", "tbody", "tfoot"):
-            t.close_row()
-            t.section = ""
-        if tag in ("td", "th") and self.td_classes:
-            self.td_classes.pop()
-        elif tag == "a":
-            self.open_link = None
+        elif tag in _SECTIONS:
+            t.open_section("")
 
     def handle_data(self, data):
-        if self.hidden_depth or self.skip_text:
+        if self.skip_text:
+            return
+        if self.open_link is not None:
+            self.open_link[1].append(data)
+        if self.hidden_depth:
             return
         for t in self.open_tables:
             if t.cell is not None:
                 t.cell[1].append(data)
-        if self.open_link is not None:
-            self.open_link[1].append(data)
 
     def finish(self):
         self.close()
-        while self.stack:
-            top = self.stack.pop()
-            if not self.hidden_depth:
-                self._close(top)
-            elif len(self.stack) + 1 == self.hidden_depth:
-                self.hidden_depth = 0
+        self._pop_from(0)
 
 
 def _grid(rows):
-    """Expand spans: rows of (section, cells) to (row, col, is_th, text) slots."""
+    """Expand spans: rows of (section, its number, cells) to (row, col, is_th, text) slots.
+
+    A span of rows ends with its section.
+    """
+    last = {number: r for r, (_, number, _) in enumerate(rows)}
     taken: dict[tuple[int, int], tuple[bool, str]] = {}
     out = []
-    for r, (_, cells) in enumerate(rows):
+    for r, (_, number, cells) in enumerate(rows):
         c = 0
         for is_th, text, cs, rs in cells:
             while (r, c) in taken:
                 c += 1
-            for dr in range(rs):
+            for dr in range(min(rs, last[number] - r + 1)):
                 for dc in range(cs):
-                    if dr == 0 or r + dr < len(rows):
-                        taken[(r + dr, c + dc)] = (is_th, text)
+                    taken[(r + dr, c + dc)] = (is_th, text)
             c += cs
     for (r, c), (is_th, text) in taken.items():
         out.append((r, c, is_th, text))
@@ -212,15 +224,15 @@ def table_cells(body: str) -> list[tuple[int, str, int, int, bool, str]]:
     p.finish()
     out = []
     for t in p.tables:
-        rows = [r for r in t.rows if r[1]]
+        rows = [r for r in t.rows if r[2]]
         if not rows:
             continue
         slots = _grid(rows)
         by_row: dict[int, list] = {}
         for r, c, is_th, text in slots:
             by_row.setdefault(r, []).append((c, is_th, text))
-        if any(sec == "thead" for sec, _ in rows):
-            header = {i for i, (sec, _) in enumerate(rows) if sec == "thead"}
+        if any(sec == "thead" for sec, _, _ in rows):
+            header = {i for i, (sec, _, _) in enumerate(rows) if sec == "thead"}
         else:
             header = set()
             for i in range(len(rows)):
@@ -249,8 +261,7 @@ def page_links(body: str) -> list[tuple[int, str, str, bool]]:
     p = PageParser()
     p.feed(body)
     p.finish()
-    return [(i, href, "".join(parts), "ctg" in cls)
-            for i, (href, parts, cls) in enumerate(p.links)]
+    return [(i, href, "".join(parts), ctg) for i, (href, parts, ctg) in enumerate(p.links)]
 
 
 CELL_SCHEMA = ("fetch_id bigint, table_no int, part string, row_no int, col_no int, "
@@ -297,6 +308,14 @@ def _links_batches(batches):
             names=["fetch_id", "link_no", "href", "text", "in_ctg"])
 
 
+def _titles_batches(batches):
+    for batch in batches:
+        found = [_TITLE.search(body or "") for body in batch.column("body").to_pylist()]
+        titles = [html.unescape(m[1]) if m else "" for m in found]
+        yield pa.RecordBatch.from_arrays([batch.column("ticker"), pa.array(titles, pa.string())],
+                                         names=["ticker", "title"])
+
+
 # Ship this module's code with the tasks, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
@@ -311,7 +330,7 @@ def html_links(pages: DataFrame) -> DataFrame:
     return pages.select("fetch_id", "body").mapInArrow(_links_batches, LINK_SCHEMA)
 
 
-def page_title(body) -> F.Column:
-    """Text of the page's first <title> element; '' when there is none."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.regexp_extract(b, r"(?is)<title[^>]*>(.*?)</title>", 1)
+def html_titles(pages: DataFrame) -> DataFrame:
+    """``ticker`` and ``title`` of every page in ``pages`` (ticker, body): the text of its first
+    <title> element with entities decoded, '' when there is none."""
+    return pages.select("ticker", "body").mapInArrow(_titles_batches, "ticker string, title string")

@@ -3,9 +3,9 @@
 Each refresh writes a complete new version folder under the store root and
 never rewrites an old one: reading a Parquet path and overwriting it in the
 same plan would delete the input before it is read. A version counts only
-once Spark's job commit has written its ``_SUCCESS`` marker, so a run that
-stops half-way leaves a folder that readers ignore, and rerunning yields
-the same store as one clean run. Folder names sort by creation time.
+once it is published: its cells, run summary and failures are written first, then
+one marker file. A run that stops half-way leaves a folder that readers ignore, and
+rerunning yields the same store as one clean run. Folder names sort by creation time.
 
 Paths go through Hadoop's FileSystem API, so the root can be any file
 system the cluster can reach. A single writer per root is assumed.
@@ -17,11 +17,12 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from finpanel.sources.tables import STORED_CELLS
+from finpanel.sources.tables import PANEL_VERSIONS, STORED_CELLS
 
 _PREFIX = "v-"
-_MARKER = "_SUCCESS"
+_MARKER = "_PUBLISHED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,10 +64,33 @@ class PanelStore:
         path = self.latest_path()
         if path is None:
             return None
-        return self.spark.read.schema(STORED_CELLS).parquet(path).select(*STORED_CELLS.fieldNames())
+        return self.cells(path)
+
+    def history(self) -> DataFrame:
+        """The cells of all published versions with ``run_at``, the time each was begun."""
+        out = self.spark.createDataFrame([], PANEL_VERSIONS)
+        for name in self.versions():
+            begun = dt.datetime.strptime(name.split("-")[1], "%Y%m%dT%H%M%S%f").replace(tzinfo=dt.timezone.utc)
+            out = out.unionByName(self.cells(f"{self.root}/{name}").withColumn("run_at", F.lit(begun)))
+        return out
+
+    def cells(self, version: str) -> DataFrame:
+        return (self.spark.read.schema(STORED_CELLS).parquet(f"{version}/cells")
+                .select(*STORED_CELLS.fieldNames()))
 
     def write(self, cells: DataFrame) -> str:
-        """Write ``cells`` as a new version and return its path."""
+        """Write ``cells`` as a new version, publish it and return its path."""
+        path = self.prepare(cells)
+        self.publish(path)
+        return path
+
+    def publish(self, version: str) -> None:
+        """Make a prepared version the latest one."""
+        fs, p = _fs(self.spark, f"{version}/{_MARKER}")
+        fs.create(p, False).close()
+
+    def prepare(self, cells: DataFrame) -> str:
+        """Write ``cells`` as a version that readers don't see yet and return its path."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         path = f"{self.root}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
         # Spread by ticker as well, so no task writes a whole sheet; sorted
@@ -76,5 +100,5 @@ class PanelStore:
          .sortWithinPartitions("market", "freq", "ratio", "ticker", "label")
          .write.mode("errorifexists")
          .partitionBy("market", "freq", "ratio")
-         .parquet(path))
+         .parquet(f"{path}/cells"))
         return path

@@ -34,6 +34,7 @@ CODE_CACHE = _schema(("code", StringType()))
 STORED_CELLS = _schema(("market", StringType()), ("freq", StringType()),
                        ("ratio", StringType()), ("ticker", StringType()),
                        ("label", StringType()), ("value", DoubleType()))
+PANEL_VERSIONS = _schema(("run_at", TimestampType()), *((f.name, f.dataType) for f in STORED_CELLS))
 
 SCHEMAS: dict[str, StructType] = {
     "raw_pages": RAW_PAGES,
@@ -42,6 +43,7 @@ SCHEMAS: dict[str, StructType] = {
     "shares": SHARES,
     "code_cache": CODE_CACHE,
     "stored_cells": STORED_CELLS,
+    "panel_versions": PANEL_VERSIONS,
 }
 
 
@@ -49,35 +51,20 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-# Large tables whose per-row work (time zones, page parsing) runs before
-# the first shuffle, with the columns that spread their rows evenly.
-SPREAD = {"raw_pages": ["fetch_id"], "statements": ["ticker", "item", "period"],
-          "prices": ["ticker", "ts", "seq"], "shares": ["ticker", "ts", "seq"]}
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 class Tables:
-    """The landed tables under one folder, each read with its fixed schema.
-
-    A large table that lands in fewer file splits than the session has
-    cores (a few big files) is spread over all cores right after the scan;
-    a table in many splits, the normal case on a cluster, is left as read.
-    """
+    """The landed tables under one folder, each read with its fixed schema."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, name))
-        if name in SPREAD:
-            try:
-                cores = self.spark.sparkContext.defaultParallelism
-                splits = df.rdd.getNumPartitions()
-            except Exception:  # a session without RDD access: read as is
-                return df
-            if splits < cores:
-                df = df.repartition(cores, *SPREAD[name])
-        return df
+        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, name))
 
     def raw_pages(self) -> DataFrame:
         return self.read("raw_pages")
@@ -95,6 +82,9 @@ class Tables:
         return self.read("code_cache")
 
     def stored_cells(self) -> DataFrame:
+        """The stored panel; only an absent one reads as empty."""
+        if not path_exists(self.spark, table_path(self.root, "stored_cells")):
+            return self.spark.createDataFrame([], STORED_CELLS)
         return self.read("stored_cells")
 
 
@@ -104,10 +94,7 @@ def read_code_cache_csv(spark: SparkSession, path: str) -> DataFrame:
     Codes are read as strings (inference would drop leading zeros). A
     missing file means there is no fallback: the result is empty.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], CODE_CACHE)
     return (spark.read.schema("Code string").option("header", True).csv(path)
             .select(F.col("Code").alias("code")))

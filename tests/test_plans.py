@@ -14,7 +14,7 @@ BATCH_JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               and n != "members_by_market"]
 # Jobs that parse pages run the extractor in Python; no other job may.
 HTML_JOBS = {"html_table_cells", "us_members", "listing_pages_used", "kr_listing_members",
-             "kr_members", "member_source", "member_changes", "summary_table_pick",
+             "kr_members", "profile_names", "member_source", "member_changes", "summary_table_pick",
              "summary_cells", "summary_line_items", "summary_period_columns",
              "reported_failures", "reported_ratio_records", "asof_valid_close",
              "reported_gap_sources", "reported_panel_cells", "derived_panel_cells",

@@ -144,15 +144,12 @@ def test_merge_with_empty_sides(spark):
     assert P.merge_preserve(empty, empty, members).count() == 0
 
 
-def test_densify_paths_agree(spark):
+def test_densify_pairs_keys_with_their_labels(spark):
     keys = spark.createDataFrame([("Annual", "ROE", f"T{i}") for i in range(7)] +
-                                 [("Quarterly", "EPS", "T1")],
+                                 [("Quarterly", "EPS", "T1"), ("Monthly", "EPS", "T1")],
                                  "freq string, ratio string, ticker string")
     axis = spark.createDataFrame([("Annual", "2023"), ("Annual", "2024"), ("Quarterly", "2024Q1")],
                                  "freq string, label string")
-    literal = sorted(map(tuple, P.densify(keys, axis, ["freq"]).collect()))
-    salted = sorted(map(tuple, P.densify(keys, axis, ["freq"], max_literal_rows=0,
-                                         buckets=3).collect()))
-    assert literal == salted and len(literal) == 7 * 2 + 1
-    plain = P.densify(keys.select("ticker").distinct(), axis)
-    assert plain.count() == 7 * 3
+    got = sorted(map(tuple, P.densify(keys, axis, ["freq"]).collect()))
+    assert got == sorted([("Annual", "ROE", f"T{i}", y) for i in range(7) for y in ("2023", "2024")]
+                         + [("Quarterly", "EPS", "T1", "2024Q1")])
