@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.columns import (FREQ_ANNUAL, FREQ_QUARTERLY, RATIOS, normalize_key, period_label,
                                         period_sort_key, ustrip)
+from finpanel.session import materialize
 
 CELL_KEY = ["freq", "ratio", "ticker", "label"]
 FREQS = (FREQ_ANNUAL, FREQ_QUARTERLY)
@@ -200,6 +201,7 @@ def export_wide(panel: DataFrame, out_dir: str) -> DataFrame:
     sheet in period order; rows are sorted by ticker across the part files.
     Returns all sheets combined (one column per label of any sheet).
     """
+    panel = materialize(panel)  # every sheet reads it again
     sheets = panel.select(*SHEET_KEY).distinct().collect()  # at most ten per market
     for s in sheets:
         part = panel.filter((F.col("market") == s["market"]) & (F.col("freq") == s["freq"])
