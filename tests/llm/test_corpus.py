@@ -12,7 +12,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from finpanel.llm import (archives, bpe, components, decontaminate, host_rules, interpolation, notices, passages,
                           secrets, sharding, shingle_join)
