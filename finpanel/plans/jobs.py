@@ -18,11 +18,9 @@ from finpanel.operators import history as H
 from finpanel.operators import panel as P
 from finpanel.operators import prices as PR
 from finpanel.operators import statements as ST
-from finpanel.operators.asof import asof_join
 from finpanel.operators.feeds import feed_history_window as _feed_window
 from finpanel.operators.feeds import feed_quality as _feed_quality
 from finpanel.operators.feeds import price_feed_rows as _price_feed_rows
-from finpanel.operators.pages import bodies
 from finpanel.operators.pages import failed_fetches as _failed_fetches
 from finpanel.operators.pages import latest_pages as _latest_pages
 from finpanel.operators.ratios import asof_close as _asof_close
@@ -30,7 +28,7 @@ from finpanel.operators.ratios import asof_shares as _asof_shares
 from finpanel.operators.ratios import derived_ratio_records as _derived_records
 from finpanel.operators.ratios import eps_sources as _eps_sources
 from finpanel.operators.ratios import asof_staleness as _asof_staleness
-from finpanel.operators.reported import RECORD_COLUMNS, fill_reported
+from finpanel.operators.reported import fill_reported
 from finpanel.operators.summary import summary_cells as _summary_cells
 from finpanel.operators.summary import summary_line_items as _line_items
 from finpanel.operators.summary import summary_page_cells
