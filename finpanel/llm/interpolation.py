@@ -9,7 +9,8 @@ counts are taken off first.
 Counting and scoring both need, for millions of different tokens and pairs, the corpus count of
 each. Documents are therefore packed into chunks of about CHUNK_TOKENS tokens. A chunk sends every
 distinct key it has once, in blocks by key range, and gets the corpus count of each back in
-the same order. A frequent word is one key per chunk however often it occurs.
+the same order. A frequent word is one key per chunk however often it occurs. Documents that set the
+weights have chunks of their own, so that learning the weights moves only those.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ ROUNDS = 12
 MOST_BUCKETS = 64
 
 
+def small(values: np.ndarray) -> bytes:
+    """Whole numbers of 0 and more, compressed by the place of their bytes: the upper ones are mostly zeros."""
+    return zlib.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def large(data: bytes, kind: type = np.int64) -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 def chunks(docs: DataFrame) -> DataFrame:
     """Documents packed as hashed tokens: a chunk's distinct hashes, and each token's place among them."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -45,25 +57,30 @@ def chunks(docs: DataFrame) -> DataFrame:
         ids = pa.concat_arrays([r[0] for r in rows])
         return pa.RecordBatch.from_pydict({
             "chunk": pa.array([uuid.uuid4().int >> 65], pa.int64()),
+            "dev": [rows[0][1][0] == 1],
             "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             "folds": pa.array([[f for r in rows for f in r[1]]], pa.list_(pa.int32())),
             "lengths": pa.array([list(map(len, tokens))], pa.list_(pa.int64())),
             "distinct": pa.array([known.tobytes()], pa.binary()),
-            "places": pa.array([places.astype(np.uint32).tobytes()], pa.binary())})
+            "places": pa.array([small(places)], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for b in small_batches(batches, "text"):
-            tokens = [np.append(word_hashes(raw), END) for raw in utf8(b["text"])]
-            rows.append((b["id"], b["fold"].to_pylist(), tokens))
-            size += sum(map(len, tokens))
-            if size >= CHUNK_TOKENS:
-                yield packed(rows)
-                rows, size = [], 0
-        if rows:
-            yield packed(rows)
-
-    return docs.mapInArrow(run, f"chunk long, ids array<{kind}>, folds array<int>, lengths array<long>, "
+        rows, size = ([], []), [0, 0]
+        for batch in small_batches(batches, "text"):
+            dev = pc.equal(batch["fold"], 1)
+            for k, b in enumerate((batch.filter(pc.invert(dev)), batch.filter(dev))):
+                if not b.num_rows:
+                    continue
+                tokens = [np.append(word_hashes(raw), END) for raw in utf8(b["text"])]
+                rows[k].append((b["id"], b["fold"].to_pylist(), tokens))
+                size[k] += sum(map(len, tokens))
+                if size[k] >= CHUNK_TOKENS:
+                    yield packed(rows[k])
+                    rows[k].clear()
+                    size[k] = 0
+        yield from map(packed, filter(None, rows))
+
+    return docs.mapInArrow(run, f"chunk long, dev boolean, ids array<{kind}>, folds array<int>, lengths array<long>, "
                                 "distinct binary, places binary")
 
 
@@ -75,7 +92,7 @@ class Chunk:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.folds = np.repeat(np.asarray(row["folds"], np.int8), self.lengths)
         self.distinct = np.frombuffer(row["distinct"], np.uint64)
-        self.places = np.frombuffer(row["places"], np.uint32)
+        self.places = large(row["places"])
         tokens = self.distinct[self.places]
         before = np.roll(tokens, 1)
         before[self.starts] = START
@@ -92,30 +109,23 @@ class Chunk:
         return [np.bincount(self.places[keep], minlength=len(self.distinct)),
                 np.searchsorted(own, pairs, "right") - np.searchsorted(own, pairs, "left")]
 
-    def looked_up(self, counts: dict[int, np.ndarray], texts: int, keep) -> np.ndarray:
-        """Rows of corpus counts for the kept tokens: the pair, the token before, the token.
+    def looked_up(self, counts: dict[int, np.ndarray], texts: int) -> np.ndarray:
+        """Rows of corpus counts for the tokens: the pair, the token before, the token.
 
         ``texts`` counts for the start of a text, which comes before its first token.
         """
         token = counts[TOKENS][self.places]
         context = np.roll(token, 1)
         context[self.starts] = texts
-        pair = counts[PAIRS][np.unique(self.pairs, return_inverse=True)[1][keep]]
-        return np.column_stack([pair, context[keep], token[keep]])
-
-
-def small(counts: np.ndarray) -> bytes:
-    """Counts as compressed bytes; most are 1."""
-    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
-
-
-def large(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.int64)
+        pair = counts[PAIRS][np.unique(self.pairs, return_inverse=True)[1]]
+        return np.column_stack([pair, context, token])
 
 
 def corpus_counts(packed: DataFrame, ranges: int) -> DataFrame:
-    """For each chunk, kind of key and key range, the training and development counts of its keys.
+    """For each chunk, kind of key and key range, the training counts of its keys.
 
+    Chunks of the development part get the counts in that part as well, in ``dev``. Sorted keys travel as
+    differences, which are smaller.
     ``words`` is the number of distinct tokens of the range in training, given once per range.
     """
     cuts = np.array([k * ((1 << 64) // ranges) for k in range(1, ranges)], np.uint64)
@@ -125,23 +135,29 @@ def corpus_counts(packed: DataFrame, ranges: int) -> DataFrame:
             for _, row in frame.iterrows():
                 c = Chunk(row)
                 keys = c.keys()
-                train, dev = c.counts(keys[PAIRS], c.folds != 0), c.counts(keys[PAIRS], c.folds == 1)
+                train = c.counts(keys[PAIRS], c.folds != 0)
                 for kind in (TOKENS, PAIRS):
                     at = [0, *np.searchsorted(keys[kind], cuts).tolist(), len(keys[kind])]
-                    yield pd.DataFrame([{"kind": kind, "range": k, "chunk": row["chunk"], "keys": keys[kind][a:b].tobytes(),
-                                         "train": small(train[kind][a:b]), "dev": small(dev[kind][a:b])}
+                    yield pd.DataFrame([{"kind": kind, "range": k, "chunk": row["chunk"], "dev": row["dev"],
+                                         "keys": small(np.diff(keys[kind][a:b], prepend=np.uint64(0))),
+                                         "train": small(train[kind][a:b])}
                                         for k, (a, b) in enumerate(zip(at, at[1:]))])
 
     def added(group: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]]), return_inverse=True)
-        sums = {c: np.bincount(at, np.concatenate(list(map(large, group[c]))), len(keys)) for c in ("train", "dev")}
-        ends = np.cumsum([len(k) // 8 for k in group["keys"]])
+        own = [np.cumsum(large(k, np.uint64), dtype=np.uint64) for k in group["keys"]]
+        sizes = list(map(len, own))
+        keys, at = np.unique(np.concatenate(own), return_inverse=True)
+        counts = np.concatenate(list(map(large, group["train"])))
+        sums = {"train": np.bincount(at, counts, len(keys)),
+                "dev": np.bincount(at, counts * np.repeat(group["dev"].to_numpy(bool), sizes), len(keys))}
+        places = np.split(at, np.cumsum(sizes)[:-1])
         words = int((sums["train"] > 0).sum()) if group["kind"].iloc[0] == TOKENS else 0
         return pd.DataFrame({"chunk": group["chunk"], "kind": group["kind"], "range": group["range"],
-                             **{c: [small(sums[c][x]) for x in np.split(at, ends[:-1])] for c in sums},
+                             "train": [small(sums["train"][x]) for x in places],
+                             "dev": [small(sums["dev"][x]) if dev else None for x, dev in zip(places, group["dev"])],
                              "words": [words] + [0] * (len(group) - 1)})
 
-    blocks = packed.mapInPandas(sent, "kind int, range int, chunk long, keys binary, train binary, dev binary")
+    blocks = packed.mapInPandas(sent, "kind int, range int, chunk long, dev boolean, keys binary, train binary")
     return (blocks.groupBy("kind", "range")
             .applyInPandas(added, "chunk long, kind int, range int, train binary, dev binary, words long"))
 
@@ -206,19 +222,19 @@ def score(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
     def held(chunk: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         c, train, dev = Chunk(chunk.iloc[0]), gathered(parts, "train"), gathered(parts, "dev")
         rest = {kind: train[kind] - dev[kind] for kind in train}
-        rows = c.looked_up(rest, sizes["train_texts"] - sizes["dev_texts"], c.folds == 1)
+        rows = c.looked_up(rest, sizes["train_texts"] - sizes["dev_texts"])
         frame = pd.DataFrame(rows, columns=["pair", "context", "token"])
         return frame.groupby(["pair", "context", "token"], as_index=False).size().rename(columns={"size": "n"})
 
-    both = packed.groupBy("chunk").cogroup(counts.groupBy("chunk"))
-    weights = learn_weights(both.applyInPandas(held, "pair long, context long, token long, n long")
+    development = packed.filter("dev").groupBy("chunk").cogroup(counts.filter("dev is not null").groupBy("chunk"))
+    weights = learn_weights(development.applyInPandas(held, "pair long, context long, token long, n long")
                             .groupBy("pair", "context", "token").agg(F.sum("n").alias("n")),
                             sizes["train"] - sizes["dev"], words)
     table, train = np.array(weights), sizes["train"]
 
     def scored(chunk: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         c = Chunk(chunk.iloc[0])
-        pair, context, token = c.looked_up(gathered(parts, "train"), sizes["train_texts"], slice(None)).T
+        pair, context, token = c.looked_up(gathered(parts, "train"), sizes["train_texts"]).T
         w = table[np.where(context > 0, np.log2(np.maximum(context, 1)).astype(int) + 1, 0)]
         p = (w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * token / max(train, 1) + w[:, 2] / (words + 1))
         base = np.log10((token + 0.1) / (train + 0.1 * (words + 1)))
@@ -228,4 +244,5 @@ def score(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
                              "train_tokens": train, "base_score": per_text(base), "score": per_text(np.log10(p))})
 
     out = (f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    both = packed.groupBy("chunk").cogroup(counts.groupBy("chunk"))
     return both.applyInPandas(scored, out).withColumnRenamed("id", id_column)
