@@ -61,3 +61,19 @@ def member_history(versions: DataFrame) -> DataFrame:
     return (_beside_previous(members, runs, ["ticker"]).filter(F.col("is_now") != F.col("was"))
             .join(later, VERSION, "left_semi")
             .select(*VERSION, "ticker", F.when(F.col("is_now"), "joiner").otherwise("leaver").alias("change")))
+
+
+def value_origins(versions: DataFrame) -> DataFrame:
+    """For every value in a market's latest version, the run ``since`` which it has stood unchanged.
+
+    Versions count back from the latest, 1. Those that hold a value in a cell without a break are the
+    ones whose number equals their place among all versions with that value there.
+    """
+    back = Window.partitionBy("market").orderBy(F.desc("run_at"))
+    runs = versions.select(*VERSION).distinct().withColumn("age", F.row_number().over(back))
+    held = (versions.select(*VERSION, *CELL, nan_to_null("value").alias("value")).filter(F.col("value").isNotNull())
+            .join(runs, VERSION))
+    place = F.dense_rank().over(Window.partitionBy("market", *CELL, "value").orderBy("age"))
+    return (held.withColumn("place", place).filter(F.col("place") == F.col("age"))
+            .groupBy("market", *CELL, "value")
+            .agg(F.min("run_at").alias("since"), F.max("age").cast("long").alias("versions")))

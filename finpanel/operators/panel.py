@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.columns import (FREQ_ANNUAL, FREQ_QUARTERLY, RATIOS, normalize_key, period_label,
                                         period_sort_key, ustrip)
 from finpanel.session import materialize
+from finpanel.sources.tables import STORED_CELLS, path_exists
 
 CELL_KEY = ["freq", "ratio", "ticker", "label"]
 FREQS = (FREQ_ANNUAL, FREQ_QUARTERLY)
@@ -209,7 +210,7 @@ def export_wide(panel: DataFrame, out_dir: str) -> DataFrame:
         labels = ordered_labels(part)
         wide = to_wide(part.select("ticker", "label", "value"), ["ticker"], labels)
         (wide.withColumnRenamed("ticker", "Ticker")
-         .write.mode("errorifexists").option("header", True)
+         .write.mode("errorifexists").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
          .csv(f"{out_dir}/{s['market']}/{s['ratio']}/{s['freq']}"))
     return to_wide(panel, SHEET_KEY + ["ticker"], ordered_labels(panel))
 
@@ -225,3 +226,19 @@ def read_wide_csv(spark, path: str) -> DataFrame:
     schema = ", ".join(["`Ticker` string"] + [f"`{c}` double" for c in labels])
     wide = spark.read.schema(schema).option("header", True).csv(path)
     return from_wide(wide.withColumnRenamed("Ticker", "ticker"), ["ticker"], labels)
+
+
+def read_sheets(spark, sheets_dir: str, market: str) -> DataFrame:
+    """All wide sheets of a market, laid out as :func:`export_wide` does, as stored cells.
+
+    A sheet that is missing adds nothing: that ratio has no history.
+    """
+    cells = spark.createDataFrame([], STORED_CELLS)
+    for freq in FREQS:
+        for ratio in RATIOS:
+            path = f"{sheets_dir}/{market}/{ratio}/{freq}"
+            if path_exists(spark, path):
+                cells = cells.unionByName(read_wide_csv(spark, path).select(
+                    F.lit(market).alias("market"), F.lit(freq).alias("freq"), F.lit(ratio).alias("ratio"),
+                    "ticker", "label", "value"))
+    return cells

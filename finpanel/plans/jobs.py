@@ -17,6 +17,7 @@ from finpanel.functions.columns import collapse_space, period_label
 from finpanel.operators import history as H
 from finpanel.operators import panel as P
 from finpanel.operators import prices as PR
+from finpanel.operators import standing as S
 from finpanel.operators import statements as ST
 from finpanel.operators.feeds import feed_history_window as _feed_window
 from finpanel.operators.feeds import feed_quality as _feed_quality
@@ -131,6 +132,11 @@ def panel_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.version_changes(Tables(spark, data_dir).read("panel_versions"))
 
 
+def value_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh that each value of the latest panels dates from."""
+    return H.value_origins(Tables(spark, data_dir).read("panel_versions"))
+
+
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members that joined and left with each refresh."""
     return H.member_history(Tables(spark, data_dir).read("panel_versions"))
@@ -213,6 +219,12 @@ def asof_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _asof_staleness(t.statements(), t.prices(), t.shares())
 
 
+def daily_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PER and PBR of every US ticker and trading day from the latest annual figures."""
+    t = Tables(spark, data_dir)
+    return S.daily_valuations(t.statements(), t.prices(), t.shares())
+
+
 def derived_panel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The US batch as panel cells of current members."""
     return R.derived_panel_cells(Tables(spark, data_dir))
@@ -343,13 +355,9 @@ def wide_panel_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panels exported as wide sheets and read back as long cells,
     empty cells kept: one row per (market, freq, ratio, ticker, label) of
     each sheet."""
-    stored = P.normalized_store(Tables(spark, data_dir).stored_cells())
-    labels = P.ordered_labels(stored)
-    wide = P.to_wide(stored, ["market", "freq", "ratio", "ticker"], labels)
-    sheets = stored.select("market", "freq", "ratio", "label").distinct()
-    long = P.from_wide(wide, ["market", "freq", "ratio", "ticker"], labels)
-    # A combined sheet has every label; keep each sheet's own labels.
-    return long.join(sheets, ["market", "freq", "ratio", "label"], "left_semi")
+    sheets = new_work_path(spark, "sheets")
+    P.export_wide(P.normalized_store(Tables(spark, data_dir).stored_cells()), sheets)
+    return P.read_sheets(spark, sheets, "US").unionByName(P.read_sheets(spark, sheets, "KR"))
 
 
 # ------------------------------------------------------------------ refresh
@@ -395,6 +403,24 @@ def _refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
     return us.unionByName(kr)
 
 
+def refresh_from_sheets(spark: SparkSession, data_dir: str, sheets_dir: str) -> DataFrame:
+    """Refresh both markets with the wide sheets below ``sheets_dir`` as their history.
+
+    The merged panels are written as wide sheets to a new folder and returned as long cells.
+    """
+    t = Tables(spark, data_dir)
+    us = R.refresh_derived(t, _store(spark, "US"), seed=P.read_sheets(spark, sheets_dir, "US")).panel
+    kr = R.refresh_reported(t, _store(spark, "KR"), seed=P.read_sheets(spark, sheets_dir, "KR")).panel
+    merged = us.select(F.lit("US").alias("market"), "*").unionByName(kr.select(F.lit("KR").alias("market"), "*"))
+    P.export_wide(merged, new_work_path(spark, "wide-export"))
+    return merged
+
+
+def ratio_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every refreshed ratio within its market and period, and its value a year earlier."""
+    return S.ratio_standing(_refreshed(spark, data_dir))
+
+
 def filled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged cells that new data filled because the store had no value."""
     stored = P.normalized_store(Tables(spark, data_dir).stored_cells())

@@ -33,7 +33,7 @@ def test_asof_equals_brute_force(spark, seed):
         t = BASE + dt.timedelta(days=rnd.randint(0, 20), minutes=rnd.choice([0, 0, 570, 1439]))
         k, seq = rnd.choice("ab"), rnd.randint(0, 3)
         # Rows sharing (key, time, seq) are copies, so the value follows from them.
-        v = [None, 1.0, 2.5, -3.0][hash((k, t, seq)) % 4]
+        v = [None, 1.0, 2.5, -3.0][(ord(k) + t.day + t.minute + seq) % 4]
         obs.append((k, t, seq, v))
     obs += obs[:3]  # repeated rows
     probes = sorted({(rnd.choice("abc"), (BASE + dt.timedelta(days=rnd.randint(0, 22))).date())
