@@ -29,8 +29,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id, once."""
-    found = written(shingle_join.near_copies(docs), "near-copies")
+    """Of each group of near copies, which share 80 percent of their five-word shingles, the document with the smallest id, once."""
+    found = written(shingle_join.near_copies(docs, words=5, percent=80), "near-copies")
     kept = without(docs, found.filter("doc_id != component_id").select("doc_id"))
     again = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     return without(kept, again).unionByName(kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))

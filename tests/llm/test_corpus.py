@@ -13,6 +13,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from finpanel.llm import (archives, bpe, components, decontaminate, host_rules, interpolation, notices, passages,
                           secrets, sharding, shingle_join)
 
@@ -119,6 +120,13 @@ def test_near_copies(docs, rows, empty):
     assert group[3] == 0 and shingle_join.near_copies(empty).count() == 0
 
 
+def test_pipeline_drops_copies_with_a_fifth_of_new_text(spark):
+    text = words(11, 300)
+    texts = [(1, " ".join(text)), (2, " ".join(text + words(12, 60))), (3, " ".join(text + words(13, 120)))]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
 def test_components(spark):
     r = random.Random(1)
     edges = [(k, k + 1) for k in range(40)] + [(r.randrange(100, 200), r.randrange(100, 200)) for _ in range(60)]
