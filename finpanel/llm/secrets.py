@@ -1,8 +1,9 @@
 """Search for credentials, also inside encoded and compressed parts of a text.
 
-A text is a first layer. Parts of a layer that are percent-encoded, written in Unicode escapes,
-in base64 or compressed are decoded to further layers, which go on a worklist and are searched and
-decoded in turn until nothing new comes up. A layer seen before is not taken again, so encodings
+A text is a first layer. A layer with percent-encoded parts or Unicode escapes gives a further layer
+that has them decoded in place, so that a key and its value stay together; parts in base64 or
+compressed become layers of their own. These go on a worklist and are searched and decoded in turn
+until nothing new comes up. A layer seen before is not taken again, so encodings
 that decode to each other end. Every find carries the span of the original text it came from.
 """
 
@@ -26,10 +27,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PERCENT = re.compile(r"(?<!\S)[^\s%]*%\S*")
 PERCENT_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-ESCAPED = re.compile(r"(?<!\S)[^\s\\]*\\\S*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BLOCK, OVERLAP = 1 << 20, 1 << 16
 
@@ -53,29 +52,29 @@ def source(layer: Layer, start: int, end: int) -> tuple[int, int]:
     return (start, end) if starts is None else (starts[start], ends[end - 1])
 
 
-def rewritten(layer: Layer, start: int, end: int, pattern: re.Pattern, decode) -> Layer | None:
-    """``layer[start:end]`` with every match of ``pattern`` decoded; None if nothing changes."""
-    text, out, starts, ends, at = layer[0], [], [], [], start
-    for m in pattern.finditer(text, start, end):
+def rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
+    """``layer`` with every match of ``pattern`` decoded; None if nothing changes."""
+    text, out, starts, ends, at = layer[0], [], [], [], 0
+
+    def keep(start: int, end: int) -> None:
+        out.append(text[start:end])
+        starts.extend(range(start, end) if layer[1] is None else layer[1][start:end])
+        ends.extend(range(start + 1, end + 1) if layer[2] is None else layer[2][start:end])
+
+    for m in pattern.finditer(text):
         new = decode(m[0])
         if new is None:
             continue
-        for k in range(at, m.start()):
-            a, b = source(layer, k, k + 1)
-            starts.append(a)
-            ends.append(b)
+        keep(at, m.start())
         a, b = source(layer, *m.span())
-        out += [text[at:m.start()], new]
+        out.append(new)
         starts += [a] * len(new)
         ends += [b] * len(new)
         at = m.end()
     if not out:
         return None
-    for k in range(at, end):
-        a, b = source(layer, k, k + 1)
-        starts.append(a)
-        ends.append(b)
-    return "".join(out) + text[at:end], starts, ends
+    keep(at, len(text))
+    return "".join(out), starts, ends
 
 
 def percent_text(run: str) -> str | None:
@@ -118,13 +117,9 @@ def inflated(data: bytes) -> Iterator[str]:
 def decoded(layer: Layer) -> Iterator[Layer]:
     """The layers directly inside ``layer``."""
     text = layer[0]
-    for mark, area, run, decode in (("%", PERCENT, PERCENT_BYTES, percent_text),
-                                    ("\\u", ESCAPED, ESCAPES, escape_text)):
-        if mark in text:
-            for m in area.finditer(text):
-                new = rewritten(layer, *m.span(), run, decode)
-                if new:
-                    yield new
+    for mark, run, decode in (("%", PERCENT_BYTES, percent_text), ("\\u", ESCAPES, escape_text)):
+        if mark in text and (new := rewritten(layer, run, decode)):
+            yield new
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:

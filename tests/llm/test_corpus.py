@@ -208,6 +208,14 @@ def test_secrets_in_nested_encodings(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_secrets_with_white_space_between_escaped_key_and_value():
+    # The credentials are made up for the test.
+    for text in (r"é {\u0022password\u0022: \u0022hunter22x\u0022}", "é {%22password%22: %22hunter22x%22}",
+                 r"é {%22password\u0022: %2522hunter22x%22}"):
+        assert secrets.find_spans(text) == ([], [("assign", text.index("password"), text.index("22x") + 3)])
+        assert "hunter" not in secrets.masked(text, "[secret]")
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     page = "HTTP/1.1 200 OK\r\nX-Page-Id: {}\r\n\r\n{}"
     one = "1 0 Made\nURL IP-address Archive-date Content-type Archive-length\n"
