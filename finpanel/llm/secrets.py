@@ -10,7 +10,6 @@ that decode to each other end. Every find carries the span of the original text
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -29,7 +28,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_LEAST = 16
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % BASE64_LEAST)
+# The next line of wrapped base64, which may be indented or quoted as in a mail.
+BASE64_NEXT = re.compile(r"[ \t]*\r?\n[ \t>]*([A-Za-z0-9+/_-]+={0,2})")
 BLOCK, OVERLAP = 1 << 20, 1 << 16
 
 # A layer: its text and, for each character, where its source starts and ends in the original.
@@ -97,21 +99,76 @@ def readable(data: bytes) -> str | None:
     return text if text and sum(c.isprintable() or c.isspace() for c in text) == len(text) else None
 
 
-def inflated(data: bytes) -> Iterator[str]:
-    """The text of zlib or gzip data, in overlapping blocks so that memory stays bounded."""
-    unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    kept = b""
-    try:
-        while data and not unpack.eof:
-            block = unpack.decompress(data, BLOCK)
-            data = unpack.unconsumed_tail
-            if not block:
+def unpacked(data: bytes) -> Iterator[str]:
+    """The text of ``data``, read as text and as zlib or gzip streams, one after the other.
+
+    Inflated text comes in overlapping blocks so that memory stays bounded.
+    """
+    while data:
+        if text := readable(data):
+            yield text
+        if data[:2] != b"\x1f\x8b" and (data[0] & 15 != 8 or int.from_bytes(data[:2], "big") % 31):
+            return
+        unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        kept = b""
+        try:
+            while data and not unpack.eof:
+                block = unpack.decompress(data, BLOCK)
+                data = unpack.unconsumed_tail
+                if not block:
+                    break
+                kept += block
+                yield kept.decode("utf-8", "replace")
+                kept = kept[-OVERLAP:]
+        except zlib.error:
+            return
+        data = unpack.unused_data
+
+
+def base64_lines(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of base64 runs; those on lines that follow each other come together."""
+    at = 0
+    while m := BASE64.search(text, at):
+        lines = [m.span()]
+        while text[m.end() - 1] != "=" and lines[-1][1] - lines[-1][0] >= BASE64_LEAST and (
+                m := BASE64_NEXT.match(text, lines[-1][1])):
+            lines.append(m.span(1))
+        yield lines
+        at = lines[-1][1]
+
+
+def joins(lines: list[tuple[int, int]], k: int) -> list[int]:
+    """Where a block that starts with line ``k`` may end (exclusive), the likeliest first.
+
+    All lines may be one block. Else lines wrapped at one width and a shorter last one are, unless the last is a
+    word that only follows them. Lines within such a block start none, so each line is in a few blocks at most.
+    """
+    width = [b - a for a, b in lines[max(k - 1, 0):k + 2]]
+    if k and width[0] == width[1]:
+        return [k + 1]
+    end = k + 1
+    while end < len(lines) and lines[end][1] - lines[end][0] == width[-1]:
+        end += 1
+    if end < len(lines) and lines[end][1] - lines[end][0] < width[-1]:
+        end += 1
+    return list(dict.fromkeys([*([] if k else [len(lines)]), end, max(end - 1, k + 1), k + 1]))
+
+
+def base64_texts(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Texts in base64 ``lines`` and the span of ``text`` that each comes from."""
+    k = 0
+    while k < len(lines):
+        for end in joins(lines, k):
+            body = "".join(text[a:b] for a, b in lines[k:end]).rstrip("=").replace("-", "+").replace("_", "/")
+            if len(body) < BASE64_LEAST or len(body) % 4 == 1:
+                continue
+            found = False
+            for new in unpacked(base64.b64decode(body + "=" * (-len(body) % 4))):
+                found = True
+                yield new, lines[k][0], lines[end - 1][1]
+            if found:
                 break
-            kept += block
-            yield kept.decode("utf-8", "replace")
-            kept = kept[-OVERLAP:]
-    except zlib.error:
-        return
+        k = end
 
 
 def decoded(layer: Layer) -> Iterator[Layer]:
@@ -120,21 +177,9 @@ def decoded(layer: Layer) -> Iterator[Layer]:
     for mark, run, decode in (("%", PERCENT_BYTES, percent_text), ("\\u", ESCAPES, escape_text)):
         if mark in text and (new := rewritten(layer, run, decode)):
             yield new
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        a, b = source(layer, *m.span())
-        if data[:2] == b"\x1f\x8b" or data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0:
-            layers = inflated(data)
-        else:
-            new = readable(data)
-            layers = iter([new] if new else [])
-        for new in layers:
+    for lines in base64_lines(text):
+        for new, start, end in base64_texts(text, lines):
+            a, b = source(layer, start, end)
             yield new, [a] * len(new), [b] * len(new)
 
 

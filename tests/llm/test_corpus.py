@@ -216,6 +216,24 @@ def test_secrets_with_white_space_between_escaped_key_and_value():
         assert "hunter" not in secrets.masked(text, "[secret]")
 
 
+def test_secrets_in_wrapped_base64():
+    # The credentials are made up for the test.
+    r = random.Random(7)
+    noise = " ".join(f"{r.getrandbits(60):x}"[:9] for _ in range(60))
+    plain = "x" * 50 + " password = madeup-value-1 " + "y " * 40
+    packed = gzip.compress(f"{noise} password = madeup-value-1".encode())
+    for data in (plain.encode(), packed, gzip.compress(noise.encode()) + packed):
+        block = base64.encodebytes(data).decode().strip()
+        for text in (block, block.replace("\n", "\r\n  "), block.replace("\n", "\n> ")):
+            for before, after in (("", ""), ("é body: ", "\nThanks"), ("attachment-of-the-mail\n", "\n\nThank you")):
+                plain_spans, found = secrets.find_spans(before + text + after)
+                assert not plain_spans and {kind for kind, _, _ in found} == {"assign"}
+                assert min(a for _, a, _ in found) <= len(before) and max(b for _, _, b in found) >= len(before + text)
+    for start in ("HKEY", "80"):
+        text = base64.b64encode(f"{start} password=madeup-value-1".encode()).decode()
+        assert secrets.find_spans(text)[1] == [("assign", 0, len(text))]
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     page = "HTTP/1.1 200 OK\r\nX-Page-Id: {}\r\n\r\n{}"
     one = "1 0 Made\nURL IP-address Archive-date Content-type Archive-length\n"
