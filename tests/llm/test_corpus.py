@@ -147,6 +147,20 @@ def test_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_with_changed_words(spark):
+    texts, planted = [], {}
+    for k in range(300):
+        passage, share = words(1000 + k, 60, 10**6), (0.05, 0.1, 0.2)[k % 3]
+        r = random.Random(k)
+        at = set(range(k % 5, 60, 5)) if share == 0.2 else set(r.sample(range(60), round(60 * share)))
+        other = [f"x{r.randrange(10**6)}" if j in at else w for j, w in enumerate(passage)]
+        texts += [(k, " ".join(words(2000 + k, 40, 10**6) + passage)), (1000 + k, " ".join(other + words(3000 + k, 40, 10**6)))]
+        planted[1000 + k, k] = share
+    got = {(r.doc_id, r.source_id) for r in passages.shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    recall = {share: sum(planted[p] == share for p in got) / 100 for share in (0.05, 0.1, 0.2)}
+    assert got <= set(planted) and recall[0.05] == recall[0.1] == 1 and recall[0.2] >= 0.95
+
+
 def test_model_beats_single_tokens_on_held_out_texts(spark, empty):
     r = random.Random(2)
     follow = {k: [r.randrange(50) for _ in range(3)] for k in range(50)}
