@@ -147,6 +147,15 @@ def test_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passage_made_of_frequent_lines(spark):
+    lines = [" ".join(words(20 + k, 20, 10**6)) for k in range(3)]
+    alone = lambda k: " ".join(words(100 + k, 30, 10**6))
+    texts = [(k, f"{alone(k)} {lines[k % 3]} {alone(k + 50)}") for k in (0, 1, 2, 897, 898, 899)]
+    texts += [(k, f"{alone(k)} {' '.join(lines)} {alone(k + 50)}") for k in (500, 900)]
+    got = passages.shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(900, 30, 90, 500, 30, 90, 60)]
+
+
 def test_passages_with_changed_words(spark):
     texts, planted = [], {}
     for k in range(300):
