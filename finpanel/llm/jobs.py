@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.llm import bpe, decontaminate, host_rules, interpolation, notices, passages, secrets, sharding, shingle_join
+from finpanel.llm import (bpe, chat, decontaminate, host_rules, interpolation, merkle, notices, passages, resampling, secrets,
+                          sharding, shingle_join)
 
 SHARDS = 24
 
@@ -97,3 +98,35 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("plain", plain).select(
         "doc_id", *map(count, secrets.KINDS), digest(spans(F.col("plain"))).alias("base_sha256"),
         spans(F.col("secrets")).alias("spans"))
+
+
+def manifest_proofs(found: DataFrame) -> DataFrame:
+    """Proof of every document in the manifest of all, checked against the text that was found later.
+
+    ``found`` has the columns of ``documents`` and ``found_text``.
+    """
+    leaf = lambda text: merkle.row_digest("doc_id", "source", "lang", "n_chars", text)
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
+    return (merkle.manifest(found, leaf("text"), found=leaf("found_text"))
+            .withColumn("folded_root", merkle.fold(F.col("found"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", digest(siblings).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def formatted_chats(records: DataFrame) -> DataFrame:
+    """Turns and trained texts of every chat, read back from its formatted text.
+
+    ``records`` has ``conv_id`` and ``record``, a JSON object in any known layout.
+    """
+    chats = chat.format_turns(chat.to_turns(records, "conv_id"), id_column="conv_id")
+    back = chat.read_turns(chats.select("conv_id", "formatted", "loss_spans"), id_column="conv_id")
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    trained = F.array_join("loss_texts", "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(F.array_join(lines, "")).alias("turns_sha256"),
+                       F.length(trained).cast("long").alias("loss_chars"), digest(trained).alias("loss_sha256"),
+                       F.col("chars").alias("formatted_chars"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("n_words")
