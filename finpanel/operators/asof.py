@@ -4,17 +4,12 @@ before midnight starting that date.
 Spark has no public as-of join, and an inequality join would emit every
 (probe, observation) pair. Instead:
 
-1. Each observation is assigned the first probe date it can serve: its own
-   date when it sits exactly at midnight, else the next day.
-2. Observations are reduced to the greatest ``(time, *order)`` row per key
-   and serving day, after one shuffle by (key, serving day). A key with
-   dense intraday data (one symbol can hold a large share of all rows) is
-   thus spread over its days and collapses to one row per day, instead of
-   landing whole in one task.
+1. The dates of all probes, few next to the observations, cut time into intervals. Each
+   observation belongs to the one it can serve: the first probe date whose midnight it does not pass.
+2. Observations are reduced to the greatest ``(time, *order)`` row per key and interval. Each task does
+   so for its own rows first, so only a few rows per key are shuffled, however dense the series is.
 3. Probes and the reduced observations are unioned and scanned by one
    window per key in day order, carrying the last observation forward.
-   A key's window holds at most one row per calendar day plus its probes,
-   a size set by the time span rather than by the data volume.
 
 The carried struct keeps its value fields even when they are NULL, so a
 matched observation with a missing value stays missing; filter the
@@ -23,6 +18,7 @@ observations first to skip such rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +26,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.ordering import (key_micros, key_seq, micros_to_ntz,
                                          ntz_micros, order_key)
+from finpanel.session import materialize
 
 
 _MATCH = "_asof_match"
@@ -103,21 +100,40 @@ def reduce_to_days_single(obs: DataFrame, by: Sequence[str], time_col: str,
                           F.struct(*fields).alias(match))
 
 
+def reduce_to_intervals(obs: DataFrame, by: Sequence[str], time_col: str, order: Sequence[str], values: Sequence[str],
+                        ends: Sequence[dt.date], match: str = _MATCH) -> DataFrame:
+    """As :func:`reduce_to_days`, with one row per key and interval between the sorted dates ``ends``.
+
+    An interval goes by its last day. Observations after the last of ``ends`` are left out. Intervals are looked
+    up by day in a broadcast table, which has one row for each calendar day they cover.
+    """
+    spark = obs.sparkSession
+    spans = spark.createDataFrame([(a or b, b) for a, b in zip([None, *ends], ends)], "after date, until date")
+    first = F.when(F.col("after") < F.col("until"), F.date_add("after", 1)).otherwise(F.col("until"))
+    days = spans.select(F.explode(F.sequence(first, "until")).alias("_day"), F.col("until").alias(_DAY))
+    day = F.greatest(serving_day(F.col(time_col)), F.lit(ends[0] if ends else None).cast("date"))
+    best = F.max(F.struct(time_col, *order, *values)).alias(match)
+    return obs.withColumn("_day", day).join(F.broadcast(days), "_day").groupBy(*by, _DAY).agg(best)
+
+
 class Stream:
     """One observation series for :func:`asof_join_many`.
 
     obs: rows with the key columns, a timestamp_ntz or date ``time_col``,
         tie breakers ``order`` (greater wins) and the ``values`` to carry.
     time_alias: output name of the matched observation time.
+    dense: whether a key has more observations than there are probe dates. A sparse series is
+        reduced to days only, which needs no look at the probes first.
     """
 
     def __init__(self, obs: DataFrame, time_col: str, order: Sequence[str],
-                 values: Sequence[str], time_alias: str | None = None):
+                 values: Sequence[str], time_alias: str | None = None, dense: bool = True):
         self.obs = obs
         self.time_col = time_col
         self.order = list(order)
         self.values = list(values)
         self.time_alias = time_alias or time_col
+        self.dense = dense
 
 
 def asof_join_many(probes: DataFrame, by: Sequence[str], probe_date: str,
@@ -130,12 +146,18 @@ def asof_join_many(probes: DataFrame, by: Sequence[str], probe_date: str,
     no observation qualifies.
     """
     probe_cols = probes.columns
+    ends: list[dt.date] = []
+    if any(s.dense for s in streams):
+        probes = materialize(probes)
+        # Distinct dates, as many as the time span has at most.
+        ends = sorted(r[0] for r in probes.select(probe_date).distinct().collect() if r[0])
     parts = [probes.select(*[F.col(c) for c in probe_cols],
                            F.col(probe_date).alias(_DAY),
                            F.lit(1).alias(_SIDE))]
     for i, s in enumerate(streams):
-        reduced = reduce_to_days(s.obs, by, s.time_col, s.order, s.values,
-                                 match=f"{_MATCH}{i}")
+        args = (s.obs, by, s.time_col, s.order, s.values)
+        match = f"{_MATCH}{i}"
+        reduced = reduce_to_intervals(*args, ends, match) if s.dense else reduce_to_days(*args, match)
         parts.append(reduced.withColumn(_SIDE, F.lit(0)))
     both = parts[0]
     for p in parts[1:]:
@@ -156,7 +178,7 @@ def asof_join_many(probes: DataFrame, by: Sequence[str], probe_date: str,
 
 def asof_join(probes: DataFrame, obs: DataFrame, by: Sequence[str], probe_date: str,
               time_col: str, order: Sequence[str], values: Sequence[str],
-              time_alias: str | None = None) -> DataFrame:
+              time_alias: str | None = None, dense: bool = True) -> DataFrame:
     """Left backward as-of join of ``probes`` against one series ``obs``."""
     return asof_join_many(probes, by, probe_date,
-                          [Stream(obs, time_col, order, values, time_alias)])
+                          [Stream(obs, time_col, order, values, time_alias, dense)])

@@ -6,6 +6,8 @@ compared with the same market's version before it; the first has nothing before
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,3 +79,27 @@ def value_origins(versions: DataFrame) -> DataFrame:
     return (held.withColumn("place", place).filter(F.col("place") == F.col("age"))
             .groupBy("market", *CELL, "value")
             .agg(F.min("run_at").alias("since"), F.max("age").cast("long").alias("versions")))
+
+
+def packed(versions: DataFrame) -> DataFrame:
+    """All versions in one table that holds each unchanged value once, with its first and last run.
+
+    A row stands for successive versions that all hold the cell with the same value; empty cells (NULL or NaN)
+    are kept like values. A version without the cell ends the stretch. Versions are few, so a cell's
+    window is small.
+    """
+    numbers = versions.select(*VERSION).distinct().withColumn("no", F.row_number().over(Window.partitionBy("market").orderBy("run_at")))
+    cells = versions.select(*VERSION, *CELL, nan_to_null("value").alias("value")).join(numbers, VERSION)
+    order = Window.partitionBy("market", *CELL).orderBy("no")
+    goes_on = (F.lag("no").over(order) == F.col("no") - 1) & F.lag("value").over(order).eqNullSafe(F.col("value"))
+    stretch = F.count_if(~F.coalesce("goes_on", F.lit(False))).over(order)
+    return (cells.withColumn("goes_on", goes_on).withColumn("stretch", stretch)
+            .groupBy("market", *CELL, "stretch")
+            .agg(F.max("value").alias("value"), F.min("run_at").alias("first_run"), F.max("run_at").alias("last_run"))
+            .drop("stretch"))
+
+
+def version_at(history: DataFrame, market: str, run_at: dt.datetime) -> DataFrame:
+    """The cells of one version, read back from a table that :func:`packed` made."""
+    return (history.filter((F.col("market") == market) & F.lit(run_at).between(F.col("first_run"), F.col("last_run")))
+            .select("market", *CELL, "value"))

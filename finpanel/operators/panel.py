@@ -40,13 +40,13 @@ def densify(keys: DataFrame, axis: DataFrame, on: Sequence[str]) -> DataFrame:
             .select(*keys.columns, *[F.col(f"_axis.{c}").alias(c) for c in extra]))
 
 
-def ratio_cells(records: DataFrame, order_col: str) -> DataFrame:
+def ratio_cells(records: DataFrame, order_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Records (ticker, freq, period_end, roe..eps, ``order_col``) as long
-    labelled cells (freq, ratio, ticker, label, ord, value), NULLs kept."""
-    renamed = records.select("ticker", "freq", "period_end",
+    labelled cells (freq, ratio, ticker, label, ord, value), NULLs and the columns ``keep`` kept."""
+    renamed = records.select(*keep, "ticker", "freq", "period_end",
                              F.col(order_col).alias("ord"),
                              *[F.col(r.lower()).alias(r) for r in RATIOS])
-    long = renamed.unpivot(["ticker", "freq", "period_end", "ord"], RATIOS, "ratio", "value")
+    long = renamed.unpivot([*keep, "ticker", "freq", "period_end", "ord"], RATIOS, "ratio", "value")
     return long.withColumn("label", period_label("freq", "period_end"))
 
 
@@ -187,11 +187,6 @@ def to_wide(panel: DataFrame, ids: Sequence[str], labels: Sequence[str]) -> Data
             .orderBy(*ids))
 
 
-def from_wide(wide: DataFrame, ids: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """A wide sheet back to long cells, keeping empty cells as NULL rows."""
-    return wide.unpivot(list(ids), list(labels), "label", "value")
-
-
 SHEET_KEY = ["market", "freq", "ratio"]
 
 
@@ -219,13 +214,17 @@ def read_wide_csv(spark, path: str) -> DataFrame:
     """Read one exported wide sheet (``Ticker`` and one column per label)
     back as long cells (ticker, label, value), keeping empty cells.
 
-    Every label column is read as a double; the header gives the labels.
+    Columns are read by position and the header line as data, so labels come back as written, whatever
+    their case or length.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    labels = [c for c in header if c != "Ticker"]
-    schema = ", ".join(["`Ticker` string"] + [f"`{c}` double" for c in labels])
+    header = spark.read.csv(path).first() or ["Ticker"]
+    columns = [f"v{k}" for k in range(1, len(header))]
+    schema = ", ".join(["ticker string", *(f"{c} double" for c in columns)])
     wide = spark.read.schema(schema).option("header", True).csv(path)
-    return from_wide(wide.withColumnRenamed("Ticker", "ticker"), ["ticker"], labels)
+    if not columns:
+        return wide.selectExpr("ticker", "'' as label", "cast(null as double) as value").limit(0)
+    cells = F.array(*[F.struct(F.lit(label or "").alias("label"), F.col(c).alias("value")) for label, c in zip(header[1:], columns)])
+    return wide.select("ticker", F.inline(cells))
 
 
 def read_sheets(spark, sheets_dir: str, market: str) -> DataFrame:

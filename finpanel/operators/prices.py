@@ -110,20 +110,19 @@ def price_history_window(prices: DataFrame, shares: DataFrame, as_of: dt.date |
     """Observations a refresh may see: prices from ``as_of`` minus ``price_years``
     calendar years (at 00:00), share counts from ``shares_since``. Without a date,
     as when there are no prices, all prices count."""
-    as_of = as_of or dt.date(price_years + 1, 1, 1)
-    start = F.add_months(F.lit(as_of), -12 * price_years).cast("timestamp_ntz")
     # A coarse bound on the stored instant (two days of slack covers any
     # zone offset) lets the Parquet scan skip older row groups; the exact
     # wall-clock bound follows.
     slack = dt.timedelta(days=2)
-    coarse = dt.datetime(as_of.year - price_years, as_of.month, 1, tzinfo=dt.timezone.utc) - slack
+    p = prices
+    if as_of:
+        coarse = dt.datetime(as_of.year - price_years, as_of.month, 1, tzinfo=dt.timezone.utc) - slack
+        p = p.filter(F.col("ts") >= F.lit(coarse))
+    p = wall_clock_prices(p)
+    if as_of:
+        p = p.filter(F.col("local_time") >= F.add_months(F.lit(as_of), -12 * price_years).cast("timestamp_ntz"))
     shares_coarse = dt.datetime.combine(shares_since, dt.time(), dt.timezone.utc) - slack
-    p = (wall_clock_prices(prices.filter(F.col("ts") >= F.lit(coarse)))
-         .filter(F.col("local_time") >= start)
-         .select(F.lit("prices").alias("source"), "ticker", "local_time", "seq",
-                 F.col("close").alias("value")))
     s = (wall_clock_shares(shares.filter(F.col("ts") >= F.lit(shares_coarse)))
-         .filter(F.col("local_time") >= F.lit(shares_since).cast("timestamp_ntz"))
-         .select(F.lit("shares").alias("source"), "ticker", "local_time", "seq",
-                 F.col("shares").alias("value")))
-    return p.unionByName(s)
+         .filter(F.col("local_time") >= F.lit(shares_since).cast("timestamp_ntz")))
+    return (p.select(F.lit("prices").alias("source"), "ticker", "local_time", "seq", F.col("close").alias("value"))
+            .unionByName(s.select(F.lit("shares").alias("source"), "ticker", "local_time", "seq", F.col("shares").alias("value"))))

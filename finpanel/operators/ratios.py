@@ -41,12 +41,14 @@ def asof_shares(aligned: DataFrame, shares: DataFrame) -> DataFrame:
                      time_alias="shares_time")
 
 
-def after_cutoff(df: DataFrame, annual_start: dt.date = ANNUAL_START,
-                 quarterly_start: dt.date = QUARTERLY_START) -> DataFrame:
-    """Keep periods on or after the start date of their frequency."""
-    start = F.when(F.col("freq") == FREQ_ANNUAL, F.lit(annual_start)) \
-        .when(F.col("freq") == FREQ_QUARTERLY, F.lit(quarterly_start))
-    return df.filter(F.col("period_end") >= start)
+def after_cutoff(df: DataFrame, annual_start: dt.date | None = ANNUAL_START,
+                 quarterly_start: dt.date | None = QUARTERLY_START) -> DataFrame:
+    """Keep periods on or after the start date of their frequency; without a date, all of them."""
+    def kept(freq: str, start: dt.date | None) -> Column:
+        own = F.col("freq") == freq
+        return own if start is None else own & (F.col("period_end") >= F.lit(start))
+
+    return df.filter(kept(FREQ_ANNUAL, annual_start) | kept(FREQ_QUARTERLY, quarterly_start))
 
 
 def eps_with_fallback(eps: Column, ni: Column, shares: Column) -> Column:
@@ -55,8 +57,8 @@ def eps_with_fallback(eps: Column, ni: Column, shares: Column) -> Column:
 
 
 def derived_inputs(statements: DataFrame, prices: DataFrame, shares: DataFrame,
-                   annual_start: dt.date = ANNUAL_START,
-                   quarterly_start: dt.date = QUARTERLY_START) -> DataFrame:
+                   annual_start: dt.date | None = ANNUAL_START,
+                   quarterly_start: dt.date | None = QUARTERLY_START) -> DataFrame:
     """Picked statement values of kept periods with the as-of close and shares.
 
     The cutoff is applied to the periods before the as-of join, never to the
@@ -67,8 +69,8 @@ def derived_inputs(statements: DataFrame, prices: DataFrame, shares: DataFrame,
 
 
 def inputs_from_observations(statements: DataFrame, price_obs: DataFrame, share_obs: DataFrame,
-                             annual_start: dt.date = ANNUAL_START,
-                             quarterly_start: dt.date = QUARTERLY_START) -> DataFrame:
+                             annual_start: dt.date | None = ANNUAL_START,
+                             quarterly_start: dt.date | None = QUARTERLY_START) -> DataFrame:
     """As :func:`derived_inputs`, from observation rows (ticker, local_time,
     seq, close) and (ticker, local_time, seq, shares) at wall-clock time."""
     aligned = after_cutoff(aligned_statements(statements), annual_start, quarterly_start)
@@ -94,16 +96,16 @@ def derive_ratios(inputs: DataFrame) -> DataFrame:
 
 
 def derived_ratio_records(statements: DataFrame, prices: DataFrame, shares: DataFrame,
-                          annual_start: dt.date = ANNUAL_START,
-                          quarterly_start: dt.date = QUARTERLY_START) -> DataFrame:
+                          annual_start: dt.date | None = ANNUAL_START,
+                          quarterly_start: dt.date | None = QUARTERLY_START) -> DataFrame:
     """US ratio records per (ticker, freq, period_end)."""
     return derive_ratios(derived_inputs(statements, prices, shares,
                                         annual_start, quarterly_start))
 
 
 def eps_sources(statements: DataFrame, prices: DataFrame, shares: DataFrame,
-                picked: DataFrame, annual_start: dt.date = ANNUAL_START,
-                quarterly_start: dt.date = QUARTERLY_START) -> DataFrame:
+                picked: DataFrame, annual_start: dt.date | None = ANNUAL_START,
+                quarterly_start: dt.date | None = QUARTERLY_START) -> DataFrame:
     """Whether each record's EPS was reported, computed or missing, and the
     EPS alias that was picked."""
     inp = derived_inputs(statements, prices, shares, annual_start, quarterly_start)
@@ -117,8 +119,8 @@ def eps_sources(statements: DataFrame, prices: DataFrame, shares: DataFrame,
 
 
 def asof_staleness(statements: DataFrame, prices: DataFrame, shares: DataFrame,
-                   annual_start: dt.date = ANNUAL_START,
-                   quarterly_start: dt.date = QUARTERLY_START) -> DataFrame:
+                   annual_start: dt.date | None = ANNUAL_START,
+                   quarterly_start: dt.date | None = QUARTERLY_START) -> DataFrame:
     """How old the matched price and share count are for each derived record.
 
     The as-of match has no age limit, so a record can be priced from a

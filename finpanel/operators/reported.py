@@ -9,37 +9,37 @@ from pyspark.sql import functions as F
 from finpanel.functions.columns import FREQ_QUARTERLY, safe_div
 from finpanel.operators.asof import asof_join
 from finpanel.operators.pages import latest_of_kind
-from finpanel.operators.summary import reported_values, summary_table_pick
+from finpanel.operators.summary import reported_values
 
 
 def reported_failures(members: DataFrame, raw_pages: DataFrame,
-                      page_cells: DataFrame) -> DataFrame:
+                      summaries: DataFrame) -> DataFrame:
     """Member codes whose data cannot be used: no summary page, a failed latest
-    summary fetch, no summary table, or a failed latest feed fetch."""
+    summary fetch, a page that cannot be read or has no summary table, or a failed latest feed fetch."""
     summ = latest_of_kind(raw_pages, ["summary"]).select(
         "ticker", F.col("failed").alias("summary_failed"))
     feed = latest_of_kind(raw_pages, ["price_feed"]).filter(F.col("failed")) \
         .select("ticker", F.lit(True).alias("feed_failed"))
-    picked = summary_table_pick(page_cells).select("ticker", F.lit(True).alias("has_table"))
+    read = summaries.select("ticker", F.col("table").isNotNull().alias("has_table"), F.col("error").alias("unreadable"))
     j = (members.join(summ, "ticker", "left")
          .join(feed, "ticker", "left")
-         .join(picked, "ticker", "left"))
+         .join(read, "ticker", "left"))
     causes = F.concat_ws("; ", F.array(
         F.when(F.col("summary_failed").isNull(), F.lit("no summary page")),
         F.when(F.col("summary_failed"), F.lit("summary fetch failed")),
-        F.when((F.col("summary_failed") == F.lit(False)) & F.col("has_table").isNull(),
-               F.lit("no summary table")),
+        F.when(F.col("unreadable").isNotNull(), F.concat(F.lit("summary page cannot be read: "), "unreadable"))
+        .when(~F.col("summary_failed") & ~F.coalesce("has_table", F.lit(False)), F.lit("no summary table")),
         F.when(F.col("feed_failed"), F.lit("price feed fetch failed"))))
     return (j.select("ticker", "name", causes.alias("error"))
             .filter(F.col("error") != ""))
 
 
-def reported_inputs(members: DataFrame, failures: DataFrame, scells: DataFrame,
+def reported_inputs(members: DataFrame, failures: DataFrame, summaries: DataFrame,
                     feed_rows: DataFrame) -> DataFrame:
     """Reported values of every usable member's kept columns, with the last
     valid feed close on or before each period end."""
     ok = members.join(failures, "ticker", "left_anti")
-    vals = reported_values(scells).join(ok, "ticker")
+    vals = reported_values(summaries).join(ok, "ticker")
     return asof_join(vals, feed_rows.select("ticker", "trade_date", "close"),
                      ["ticker"], "period_end", "trade_date", [], ["close"])
 

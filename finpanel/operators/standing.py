@@ -1,7 +1,11 @@
-"""Where companies stand: ranks within a market's panel, and daily valuations."""
+"""Where companies stand: ranks within a market's panel, peers, and daily valuations."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,39 +17,48 @@ from finpanel.operators.statements import aligned_statements
 from finpanel.session import materialize
 
 PEERS = ["market", "freq", "ratio", "label"]
+# Companies whose peers one task looks for at a time.
+BLOCK = 1_000
+
+
+def with_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """``rows`` with ``rank`` (1 and the number of smaller values) and ``companies``, the size of the group.
+
+    All values are sorted over the cluster by range; a rank is the number of the group's values in
+    earlier ranges plus the rank within its own, so no task needs to hold a whole group. Equal values
+    always fall into one range.
+    """
+    ranged = materialize(rows.repartitionByRange(*group, value).withColumn("part", F.spark_partition_id()))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (ranged.groupBy(*group, "part").agg(F.count("*").alias("n"))
+             .select(*group, "part", F.sum("n").over(whole).alias("companies"),
+                     F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("smaller")))
+    local = F.rank().over(Window.partitionBy(*group, "part").orderBy(value))
+    return (ranged.withColumn("local", local).join(sizes, [*group, "part"])
+            .select(*rows.columns, (F.col("smaller") + F.col("local")).alias("rank"), "companies"))
 
 
 def ratio_standing(panel: DataFrame) -> DataFrame:
     """Rank of every value among its (market, freq, ratio, label), with the value of a year earlier.
 
-    Equal values share a rank and the next one is skipped. All values are sorted over the cluster by
-    range; a rank is the number of the group's values in earlier ranges plus the rank within
-    its own, so no task needs to hold all companies of a period.
+    Equal values share a rank and the next one is skipped.
     """
-    cells = panel.filter(F.col("value").isNotNull()).select(*PEERS, "ticker", "value")
-    ranged = materialize(cells.repartitionByRange(*PEERS, "value").withColumn("part", F.spark_partition_id()))
-    group = Window.partitionBy(*PEERS)
-    sizes = ranged.groupBy(*PEERS, "part").agg(F.count("*").alias("n"))
-    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select(*PEERS, "part", F.sum("n").over(group).alias("companies"),
-                         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("smaller"))
-    local = F.rank().over(Window.partitionBy(*PEERS, "part").orderBy("value"))
+    cells = materialize(panel.filter(F.col("value").isNotNull()).select(*PEERS, "ticker", "value"))
     year = F.when(F.col("label").rlike(r"^[0-9]{4}(Q[1-4])?\z"), F.substring("label", 1, 4).try_cast("int"))
     before = F.concat(F.lpad((year - 1).cast("string"), 4, "0"), F.substring("label", 5, 2))
-    ranked = (ranged.withColumn("local", local).join(sizes, [*PEERS, "part"])
-              .withColumn("label_before", before))
-    old = ranged.select("market", "freq", "ratio", "ticker", F.col("label").alias("label_before"),
-                        F.col("value").alias("year_ago"))
+    ranked = with_ranks(cells, PEERS, "value").withColumn("label_before", before)
+    old = cells.select("market", "freq", "ratio", "ticker", F.col("label").alias("label_before"),
+                       F.col("value").alias("year_ago"))
     return (ranked.join(old, ["market", "freq", "ratio", "ticker", "label_before"], "left")
-            .select("market", "freq", "ratio", "ticker", "label", "value",
-                    (F.col("smaller") + F.col("local")).alias("rank"), "companies", "year_ago"))
+            .select("market", "freq", "ratio", "ticker", "label", "value", "rank", "companies", "year_ago"))
 
 
-def daily_valuations(statements: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
-    """PER and PBR of every ticker and trading day: the day's last close against the latest annual figures.
+def valued_days(statements: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
+    """Every ticker and trading day: the day's last close beside the figures of the last fiscal year that ended
+    on or before it, with the share count known at that year's end (0 as NULL) and earnings per share.
 
-    The figures are those of the last fiscal year that ended on or before the day, with the share
-    count known at its end. Days before the first fiscal year end are left out.
+    Days before the first fiscal year end are left out.
     """
     closes = (price_observations(prices).filter(F.col("close").isNotNull())
               .groupBy("ticker", F.to_date("local_time").alias("trade_date"))
@@ -55,7 +68,83 @@ def daily_valuations(statements: DataFrame, prices: DataFrame, shares: DataFrame
     records = asof_join(annual.select("ticker", "period_end", "net_income", "equity", "eps"), share_observations(shares),
                         ["ticker"], "period_end", "local_time", ["seq"], ["shares"], "shares_time")
     valued = asof_join(closes, records, ["ticker"], "trade_date", "period_end", [],
-                       ["net_income", "equity", "eps", "shares"]).filter(F.col("period_end").isNotNull())
-    eps = eps_with_fallback(F.col("eps"), F.col("net_income"), F.col("shares"))
-    return valued.select("ticker", "trade_date", "close", "period_end", safe_div(F.col("close"), eps).alias("per"),
-                         safe_div(F.col("close") * F.nullif(F.col("shares"), F.lit(0.0)), F.col("equity")).alias("pbr"))
+                       ["net_income", "equity", "eps", "shares"], dense=False).filter(F.col("period_end").isNotNull())
+    return valued.select("ticker", "trade_date", "close", "period_end", "equity", F.nullif("shares", F.lit(0.0)).alias("shares"),
+                         eps_with_fallback(F.col("eps"), F.col("net_income"), F.col("shares")).alias("eps"))
+
+
+def daily_valuations(statements: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
+    """PER and PBR of every ticker and trading day: the day's last close against the latest annual figures."""
+    return valued_days(statements, prices, shares).select(
+        "ticker", "trade_date", "close", "period_end", safe_div(F.col("close"), F.col("eps")).alias("per"),
+        safe_div(F.col("close") * F.col("shares"), F.col("equity")).alias("pbr"))
+
+
+def sector_valuations(days: DataFrame, sectors: DataFrame) -> DataFrame:
+    """PER and PBR of the index and of each sector, per date, from its members' combined values.
+
+    ``days`` is what :func:`valued_days` returns, ``sectors`` has each member's upper-case ``member``
+    symbol and its ``sector``. A member without a close on a date counts with its latest one before. A
+    ratio sums over the members that have both of its operands.
+    """
+    own = materialize(days.join(sectors, F.upper("ticker") == F.col("member")).select(
+        "ticker", "sector", "trade_date", (F.col("close") * F.col("shares")).alias("value"),
+        (F.col("eps") * F.col("shares")).alias("earnings"), F.col("equity").alias("book")))
+    # Dates are numbered, one row for each trading day there is; a member's row holds until its next one.
+    dates = own.select("trade_date").distinct().withColumn("day", F.row_number().over(Window.orderBy("trade_date")))
+    end = dates.count() + 1
+    until = F.coalesce(F.lead("day").over(Window.partitionBy("ticker").orderBy("day")), F.lit(end)) - 1
+    held = (own.join(dates, "trade_date").withColumn("until", until).drop("trade_date")
+            .withColumn("day", F.explode(F.sequence("day", "until"))))
+    both = lambda part, other: F.sum(F.when(F.col(part).isNotNull() & F.col(other).isNotNull(), F.col(part)))
+    sums = {"market_value": F.sum("value"), "earned_value": both("value", "earnings"), "earned": both("earnings", "value"),
+            "booked_value": both("value", "book"), "booked": both("book", "value")}
+    by_sector = held.groupBy("day", "sector").agg(F.count("*").alias("companies"), *[c.alias(k) for k, c in sums.items()])
+    levels = by_sector.select(F.explode(F.array(
+        F.struct(F.lit("index").alias("level"), F.lit("").alias("group")),
+        F.struct(F.lit("sector").alias("level"), F.col("sector").alias("group")))).alias("g"), "*")
+    return (levels.groupBy("day", "g").agg(F.sum("companies").alias("companies"), *[F.sum(k).alias(k) for k in sums])
+            .join(dates, "day")
+            .select("trade_date", "g.level", F.col("g.group").alias("sector"), "companies", "market_value",
+                    safe_div(F.col("earned_value"), F.col("earned")).alias("per"),
+                    safe_div(F.col("booked_value"), F.col("booked")).alias("pbr")))
+
+
+def nearest(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
+    """For each of ``own``, the ``places`` nearest others in ``everyone`` by squared distance of their points."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            names = [x["ticker"] for x in row["everyone"]]  # in string order, which settles equal distances
+            points = np.array([x["ranks"] for x in row["everyone"]], np.int64)
+            out = []
+            for x in row["own"]:
+                far = ((points - np.array(x["ranks"], np.int64)) ** 2).sum(axis=1)
+                k = min(places + 1, len(far))
+                close = np.flatnonzero(far <= np.partition(far, k - 1)[k - 1])
+                close = [i for i in close[np.argsort(far[close], kind="stable")].tolist() if names[i] != x["ticker"]]
+                out += [(row["market"], row["label"], x["ticker"], n + 1, names[i], int(far[i])) for n, i in enumerate(close[:places])]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
+                                                 names=["market", "label", "ticker", "place", "peer", "distance"])
+
+
+def company_peers(standing: DataFrame, places: int = 5, ratios: Sequence[str] = ("ROE", "PBR", "PER", "ROA")) -> DataFrame:
+    """The ``places`` companies of the same market and year whose ranks are nearest, for every company that has
+    all ``ratios``. Distance is the sum of squared differences of ranks; ties go by ticker.
+
+    Companies are compared in blocks against all companies of their market and year, of which there is one row
+    each; pairs are never written out.
+    """
+    own = standing.filter((F.col("freq") == FREQ_ANNUAL) & F.col("ratio").isin(*ratios))
+    ranks = F.array(*[F.max(F.when(F.col("ratio") == r, F.col("rank"))) for r in ratios])
+    points = (own.groupBy("market", "label", "ticker").agg(ranks.alias("ranks"))
+              .filter(~F.exists("ranks", lambda r: r.isNull())))
+    points = materialize(points)
+    one = F.struct("ticker", "ranks")
+    everyone = points.groupBy("market", "label").agg(F.array_sort(F.collect_list(one)).alias("everyone"))
+    sizes = everyone.select("market", "label", F.expr(f"1 + size(everyone) div {BLOCK}").alias("blocks"))
+    blocks = (points.join(sizes, ["market", "label"])
+              .groupBy("market", "label", F.pmod(F.xxhash64("ticker"), "blocks").alias("block")).agg(F.collect_list(one).alias("own")))
+    return (blocks.join(everyone, ["market", "label"]).select("market", "label", "own", "everyone")
+            .mapInArrow(lambda b: nearest(b, places), "market string, label string, ticker string, place long, peer string, distance long")
+            .withColumn("place", F.col("place").cast("int")))

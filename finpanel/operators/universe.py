@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.columns import collapse_space, pad_code, ustrip, vendor_symbol
 from finpanel.operators.pages import bodies, latest_of_kind, require_no_failure
 from finpanel.session import materialize
-from finpanel.sources.html import html_cells, html_links, html_titles
+from finpanel.sources.html import html_links, html_tables, html_titles
 
 KR_MIN_SCRAPED = 180
 
@@ -18,31 +18,60 @@ class EmptyUniverse(RuntimeError):
     """A refresh was asked to run with no members."""
 
 
-def us_members(raw_pages: DataFrame) -> DataFrame:
-    """Vendor symbols from the 'Symbol' column of the first table of every
-    latest member_table page. Fails if any of those fetches failed."""
+class UnreadablePage(RuntimeError):
+    """A page the job depends on cannot be parsed."""
+
+
+def require_readable(parsed: DataFrame, what: str) -> DataFrame:
+    """``parsed``, computed once; raises when any page has an error."""
+    parsed = materialize(parsed)
+    bad = parsed.filter(F.col("error").isNotNull()).select("error").first()
+    if bad:
+        raise UnreadablePage(f"{what}: {bad['error']}")
+    return parsed
+
+
+def member_pages(raw_pages: DataFrame) -> DataFrame:
+    """Tables of every latest member_table page. Fails if any of those fetches failed or cannot be read."""
     latest = latest_of_kind(raw_pages, ["member_table"])
     require_no_failure(latest, "member_table")
-    cells = html_cells(bodies(raw_pages, latest)).filter(F.col("table_no") == 0)
-    symbol_cols = (cells.filter((F.col("part") == "header")
-                                & (collapse_space("text") == "Symbol"))
-                   .select("fetch_id", "col_no").distinct())
-    body = cells.filter(F.col("part") == "body").select("fetch_id", "col_no", "text")
-    return materialize(body.join(symbol_cols, ["fetch_id", "col_no"], "left_semi")
-                       .select(vendor_symbol("text").alias("ticker"))
-                       .filter(F.col("ticker") != "")
-                       .distinct())
+    return require_readable(html_tables(bodies(raw_pages, latest).select("page_no", "body")), "member_table")
+
+
+def us_members(raw_pages: DataFrame) -> DataFrame:
+    """Vendor symbols from the 'Symbol' column of the first table of every latest member_table page."""
+    return materialize(member_cells(member_pages(raw_pages), "Symbol").select(vendor_symbol("Symbol").alias("ticker"))
+                       .filter(F.col("ticker") != "").distinct())
+
+
+def us_sectors(raw_pages: DataFrame) -> DataFrame:
+    """Each US member's symbol (``member``) and ``sector``, from its first row in the member tables; '' if it has none."""
+    rows = member_cells(member_pages(raw_pages), "Symbol", "Sector")
+    sector = F.coalesce(collapse_space("Sector"), F.lit(""))
+    return (rows.select(vendor_symbol("Symbol").alias("member"), F.struct("page_no", "row_no", sector.alias("sector")).alias("first"))
+            .filter(F.col("member") != "").groupBy("member").agg(F.min("first").alias("first")).select("member", "first.sector"))
+
+
+def member_cells(pages: DataFrame, *headings: str) -> DataFrame:
+    """The body rows of each page's first table: ``page_no``, ``row_no`` and the cell under each of
+    ``headings``. A heading that a table has twice gives a row for each; one that it lacks is NULL
+    unless it is the first, without which a table has no rows."""
+    first = pages.select("page_no", F.explode(F.filter("tables", lambda t: t["table_no"] == 0)).alias("t"))
+    out = first.select("page_no", "t.header", F.posexplode("t.body").alias("row_no", "row"))
+    for k, heading in enumerate(headings):
+        under = F.array_distinct(F.flatten(F.transform("header", lambda row: F.filter(
+            F.transform(row, lambda text, c: F.when(collapse_space(text) == heading, c)), lambda c: c.isNotNull()))))
+        out = out.withColumn("_at", F.explode_outer(under) if k else F.explode(under)).withColumn(heading, F.get("row", F.col("_at")))
+    return out.select("page_no", "row_no", *headings)
 
 
 def listing_links(raw_pages: DataFrame) -> DataFrame:
     """Member links (an <a> inside a td of class ctg) of latest listing pages,
-    with page_no. Fails if any latest listing fetch failed."""
+    with page_no. Fails if any latest listing fetch failed or cannot be read."""
     latest = latest_of_kind(raw_pages, ["member_links"])
     require_no_failure(latest, "member_links")
-    pages = bodies(raw_pages, latest)
-    links = html_links(pages).filter(F.col("in_ctg"))
-    return materialize(links.join(pages.select("fetch_id", "page_no"), "fetch_id")
-                       .select("page_no", "link_no", "href", "text"))
+    pages = require_readable(html_links(bodies(raw_pages, latest).select("page_no", "body")), "member_links")
+    return pages.select("page_no", F.inline("links")).filter(F.col("in_ctg")).drop("in_ctg")
 
 
 def listing_pages_used(raw_pages: DataFrame, links: DataFrame | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.columns import collapse_space, period_label
+from finpanel.operators import backtest as B
 from finpanel.operators import history as H
 from finpanel.operators import panel as P
 from finpanel.operators import prices as PR
@@ -30,15 +31,15 @@ from finpanel.operators.ratios import derived_ratio_records as _derived_records
 from finpanel.operators.ratios import eps_sources as _eps_sources
 from finpanel.operators.ratios import asof_staleness as _asof_staleness
 from finpanel.operators.reported import fill_reported
+from finpanel.operators.summary import latest_summaries
 from finpanel.operators.summary import summary_cells as _summary_cells
 from finpanel.operators.summary import summary_line_items as _line_items
-from finpanel.operators.summary import summary_page_cells
 from finpanel.operators.summary import summary_period_columns as _period_columns
 from finpanel.operators.summary import summary_table_pick as _table_pick
 from finpanel.operators import universe as U
 from finpanel.plans import refresh as R
 from finpanel.session import materialize, new_work_path
-from finpanel.sources.html import html_cells
+from finpanel.sources.html import html_tables
 from finpanel.sources.store import PanelStore
 from finpanel.sources.tables import Tables
 
@@ -58,21 +59,23 @@ def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table of every landed page (fetches that did not fail) as cells,
     with the header texts above each column. A column without body cells has one
-    row with no row number and text, so tables of header rows only are listed too."""
-    raw = Tables(spark, data_dir).raw_pages()
-    pages = raw.filter((F.col("status") < 400) & F.col("body").isNotNull())
-    cells = materialize(html_cells(pages).withColumn("text", collapse_space("text")))
-    header = (cells.filter(F.col("part") == "header")
-              .groupBy("fetch_id", "table_no", "col_no")
-              .agg(F.sort_array(F.collect_list(F.struct("row_no", "text"))).alias("h"))
-              .select("fetch_id", "table_no", "col_no",
-                      F.transform("h", lambda x: x["text"]).alias("headers")))
-    body = cells.filter(F.col("part") == "body")
-    meta = raw.select("fetch_id", "kind", "ticker", "page_no")
-    return (body.join(header, ["fetch_id", "table_no", "col_no"], "full")
-            .join(meta, "fetch_id")
-            .select("fetch_id", "kind", "ticker", "page_no", "table_no", "row_no",
-                    "col_no", "headers", "text"))
+    row with no row number and text, so tables of header rows only are listed too. A page that cannot
+    be read has one row with its ``error``."""
+    raw = Tables(spark, data_dir).raw_pages().filter((F.col("status") < 400) & F.col("body").isNotNull())
+    meta = ["fetch_id", "kind", "ticker", "page_no", "error"]
+    tables = html_tables(raw.select("fetch_id", "kind", "ticker", "page_no", "body"))
+    tables = (tables.select(*meta, F.explode_outer("tables").alias("t")).filter("t is not null or error is not null")
+              .select(*meta, "t.table_no", "t.header", "t.body"))
+    cell = lambda row, col, text: F.struct(row.cast("int").alias("row_no"), col.alias("col_no"), text.alias("text"))
+    body = F.flatten(F.transform("body", lambda row, r: F.transform(row, lambda text, c: cell(r, c, text))))
+    width = F.array_max(F.transform("header", F.size))
+    bare = F.filter(F.when(width > 0, F.sequence(F.lit(0), width - 1)), lambda c: ~F.exists("body", lambda row: F.get(row, c).isNotNull()))
+    found = F.concat(F.filter(body, lambda x: x["text"].isNotNull()),
+                     F.coalesce(F.transform(bare, lambda c: cell(F.lit(None), c, F.lit(None).cast("string"))), F.array()))
+    texts = F.filter(F.transform("header", lambda row: collapse_space(F.get(row, F.col("x.col_no")))), lambda t: t.isNotNull())
+    return (tables.withColumn("x", F.explode_outer(found)).filter("x is not null or error is not null")
+            .select(*meta[:-1], "table_no", "x.row_no", "x.col_no", F.when(F.size(texts) > 0, texts).alias("headers"),
+                    collapse_space("x.text").alias("text"), "error"))
 
 
 # ------------------------------------------------------------------ members
@@ -132,6 +135,14 @@ def panel_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.version_changes(Tables(spark, data_dir).read("panel_versions"))
 
 
+def packed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All panel versions packed into one table that is written and read back."""
+    path = new_work_path(spark, "packed-history")
+    rows = H.packed(Tables(spark, data_dir).read("panel_versions"))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def value_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh that each value of the latest panels dates from."""
     return H.value_origins(Tables(spark, data_dir).read("panel_versions"))
@@ -225,6 +236,24 @@ def daily_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_valuations(t.statements(), t.prices(), t.shares())
 
 
+def sector_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PER and PBR of the US index and of each sector."""
+    t = Tables(spark, data_dir)
+    return S.sector_valuations(S.valued_days(t.statements(), t.prices(), t.shares()), U.us_sectors(t.raw_pages()))
+
+
+def trailing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US ratios over the last four quarters at every quarter end."""
+    t = Tables(spark, data_dir)
+    return B.trailing_ratios(t.statements(), t.prices(), t.shares())
+
+
+def ratio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's average return of US companies grouped by their latest published annual ratios."""
+    t = Tables(spark, data_dir)
+    return B.ratio_backtest(t.statements(), t.prices(), t.shares())
+
+
 def derived_panel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The US batch as panel cells of current members."""
     return R.derived_panel_cells(Tables(spark, data_dir))
@@ -247,23 +276,22 @@ def daily_ticker_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_table_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which table of each code's latest summary page is the summary table."""
-    return _table_pick(summary_page_cells(Tables(spark, data_dir).raw_pages()))
+    return _table_pick(latest_summaries(Tables(spark, data_dir).raw_pages()))
 
 
 def summary_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen summary tables as long cells."""
-    return _summary_cells(summary_page_cells(Tables(spark, data_dir).raw_pages()))
+    return _summary_cells(latest_summaries(Tables(spark, data_dir).raw_pages()))
 
 
 def summary_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary row supplying each of the seven concepts per code."""
-    return _line_items(_summary_cells(summary_page_cells(Tables(spark, data_dir).raw_pages())))
+    return _line_items(latest_summaries(Tables(spark, data_dir).raw_pages()))
 
 
 def summary_period_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency, period end and use of every summary value column."""
-    return _period_columns(_summary_cells(summary_page_cells(
-        Tables(spark, data_dir).raw_pages())))
+    return _period_columns(latest_summaries(Tables(spark, data_dir).raw_pages()))
 
 
 def price_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +449,11 @@ def ratio_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.ratio_standing(_refreshed(spark, data_dir))
 
 
+def company_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five companies most like each one, per market and year, by their ranks in four ratios."""
+    return S.company_peers(S.ratio_standing(_refreshed(spark, data_dir)))
+
+
 def filled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged cells that new data filled because the store had no value."""
     stored = P.normalized_store(Tables(spark, data_dir).stored_cells())

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.functions.columns import FREQ_ANNUAL, RATIOS, normalize_key, normalize_us_key
@@ -22,7 +22,7 @@ from finpanel.operators.feeds import price_feed_rows
 from finpanel.operators.ratios import ANNUAL_START, QUARTERLY_START, derived_ratio_records
 from finpanel.operators.reported import (RECORD_COLUMNS, fill_reported, reported_failures,
                                          reported_inputs)
-from finpanel.operators.summary import summary_cells, summary_page_cells
+from finpanel.operators.summary import latest_summaries
 from finpanel.operators.universe import (KR_MIN_SCRAPED, kr_members, require_members,
                                          us_members)
 from finpanel.session import materialize
@@ -68,13 +68,13 @@ class ReportedBatch:
         return fill_reported(self.inputs).select(*RECORD_COLUMNS)
 
 
-def reported_batch(tables: Tables, min_scraped: int = KR_MIN_SCRAPED) -> ReportedBatch:
+def reported_batch(tables: Tables, min_scraped: int = KR_MIN_SCRAPED, remembered: str | None = None) -> ReportedBatch:
+    """Members, failures and reported values; ``remembered`` is a folder for parsed pages (see latest_summaries)."""
     raw = tables.raw_pages()
     members = kr_members(raw, tables.code_cache(), min_scraped)
-    pcells = summary_page_cells(raw)
-    failures = materialize(reported_failures(members, raw, pcells))
-    inputs = materialize(reported_inputs(members, failures, summary_cells(pcells),
-                                         price_feed_rows(raw)))
+    summaries = latest_summaries(raw, remembered)
+    failures = materialize(reported_failures(members, raw, summaries))
+    inputs = materialize(reported_inputs(members, failures, summaries, price_feed_rows(raw)))
     return ReportedBatch(members, failures, inputs)
 
 
@@ -94,20 +94,29 @@ def stored_cells_of(store: PanelStore, seed: DataFrame | None, market: str) -> D
     return cells.filter(F.col("market") == market)
 
 
-def run_summary(merged: DataFrame, n_members: int, records: DataFrame,
+SUMMARY = "freq string, ratio string, members long, records long, failures long, tickers long, labels long, filled long"
+PANELS = [(freq, ratio) for freq in P.FREQS for ratio in RATIOS]
+
+
+def panel_counts() -> list[Column]:
+    """Rows and values of each (freq, ratio) of a panel that is being written, named by its place in PANELS."""
+    out = []
+    for k, (freq, ratio) in enumerate(PANELS):
+        own = (F.col("freq") == freq) & (F.col("ratio") == ratio)
+        out += [F.count_if(own).alias(f"cells{k}"), F.count_if(own & F.col("value").isNotNull()).alias(f"filled{k}")]
+    return out
+
+
+def run_summary(spark: SparkSession, counts: dict[str, int], n_members: int, records: DataFrame,
                 n_failures: int) -> DataFrame:
-    """Counts describing one refresh, per (freq, ratio) of the merged panel."""
-    rec = records.groupBy("freq").agg(F.count(F.lit(1)).alias("records"))
-    shape = (merged.groupBy("freq", "ratio")
-             .agg(F.count_distinct("ticker").alias("tickers"),
-                  F.count_distinct("label").alias("labels"),
-                  F.count("value").alias("filled")))
-    return (shape.join(rec, "freq", "left")
-            .select("freq", "ratio",
-                    F.lit(n_members).cast("bigint").alias("members"),
-                    F.coalesce("records", F.lit(0).cast("bigint")).alias("records"),
-                    F.lit(n_failures).cast("bigint").alias("failures"),
-                    "tickers", "labels", "filled"))
+    """Counts describing one refresh, per (freq, ratio) of the merged panel.
+
+    Every member has a cell for every label of a merged panel, so its cells tell how many labels it has.
+    """
+    per_freq = {r["freq"]: r["count"] for r in records.groupBy("freq").count().collect()}
+    rows = [(freq, ratio, n_members, per_freq.get(freq, 0), n_failures, n_members, counts[f"cells{k}"] // n_members, counts[f"filled{k}"])
+            for k, (freq, ratio) in enumerate(PANELS) if counts[f"cells{k}"]]
+    return spark.createDataFrame(rows, SUMMARY)
 
 
 def _refresh(store: PanelStore, seed: DataFrame | None, market: str, members: DataFrame,
@@ -117,13 +126,14 @@ def _refresh(store: PanelStore, seed: DataFrame | None, market: str, members: Da
     P.require_no_collisions(raw_stored)
     stored = P.normalized_store(raw_stored)
     key = normalize_key(F.lit(market), F.col("ticker")).alias("ticker")
-    members = members.select(key).distinct()
+    members = materialize(members.select(key).distinct())
     merged = P.merge_preserve(stored, new_cells.withColumn("ticker", key), members)
-    version = store.prepare(merged.select(F.lit(market).alias("market"), *P.CELL_KEY, "value"))
+    counts = Observation()
+    version = store.prepare(merged.select(F.lit(market).alias("market"), *P.CELL_KEY, "value"), counts, panel_counts())
     cells = store.cells(version).select(*P.CELL_KEY, "value")
     failures.write.parquet(f"{version}/failures")
     failures = store.spark.read.schema(failures.schema).parquet(f"{version}/failures")
-    summary = run_summary(cells, members.count(), records, failures.count())
+    summary = run_summary(store.spark, counts.get, members.count(), records, failures.count())
     summary.write.parquet(f"{version}/summary")
     store.publish(version)
     return RefreshResult(cells, store.spark.read.schema(summary.schema).parquet(f"{version}/summary"), failures, version)
@@ -131,11 +141,15 @@ def _refresh(store: PanelStore, seed: DataFrame | None, market: str, members: Da
 
 def refresh_derived(tables: Tables, store: PanelStore, seed: DataFrame | None = None,
                     annual_start: dt.date = ANNUAL_START,
-                    quarterly_start: dt.date = QUARTERLY_START) -> RefreshResult:
-    """Whole US refresh into ``store`` (seeded from ``seed`` when empty)."""
+                    quarterly_start: dt.date = QUARTERLY_START, records: DataFrame | None = None) -> RefreshResult:
+    """Whole US refresh into ``store`` (seeded from ``seed`` when empty).
+
+    ``records`` are ratio records that are already there, as from a stream that keeps up with the landed
+    tables; without them, they are derived from all statements, prices and share counts.
+    """
     members = us_members(tables.raw_pages())
-    recs = derived_ratio_records(tables.statements(), tables.prices(), tables.shares(),
-                                 annual_start, quarterly_start)
+    recs = records if records is not None else derived_ratio_records(
+        tables.statements(), tables.prices(), tables.shares(), annual_start, quarterly_start)
     mrecs = materialize(member_records_us(recs, members))
     new = P.panel_cells(mrecs, "period_end")
     spark = tables.spark
@@ -145,8 +159,11 @@ def refresh_derived(tables: Tables, store: PanelStore, seed: DataFrame | None =
 
 def refresh_reported(tables: Tables, store: PanelStore, seed: DataFrame | None = None,
                      min_scraped: int = KR_MIN_SCRAPED) -> RefreshResult:
-    """Whole KR refresh into ``store``; failed codes add nothing and are listed."""
-    batch = reported_batch(tables, min_scraped)
+    """Whole KR refresh into ``store``; failed codes add nothing and are listed.
+
+    Summary pages that have not changed since an earlier refresh into ``store`` are not parsed again.
+    """
+    batch = reported_batch(tables, min_scraped, f"{store.root}/parsed-summaries")
     new = reported_panel_cells(batch)
     return _refresh(store, seed, "KR", batch.members, new, batch.records, batch.failures)
 

@@ -2,10 +2,11 @@
 
 HTML is the one input that Spark's built-in functions cannot read (its
 ``xpath`` needs well-formed XML), so a small stdlib ``html.parser`` helper
-runs inside ``mapInArrow``: each task streams Arrow batches of
-``(fetch_id, body)`` through it and emits one row per table cell or link.
-Everything after that (header detection, table choice, joins) is ordinary
-DataFrame work.
+runs inside ``mapInArrow``: each task streams pages through it and emits one row per page, in
+which nested arrays hold its tables or links beside the page's other columns. Everything after that
+(table choice, line items, periods) is ordinary DataFrame work on those arrays, and no join is
+needed to put a table back together. A page that cannot be parsed comes back with an ``error`` and
+stops nothing.
 
 Parsing rules, close to what browsers and common table readers do:
 
@@ -15,7 +16,8 @@ Parsing rules, close to what browsers and common table readers do:
   tables included; a nested table's text also counts in the outer cell;
 * a table's header is its ``thead`` rows, or else its leading rows made only
   of ``th`` cells; the other rows are body rows, numbered from 0;
-* ``colspan`` and ``rowspan`` repeat the cell's text over every slot, within the cell's section;
+* ``colspan`` (up to 1,000, as in browsers) and ``rowspan`` repeat the cell's text over every slot,
+  within the cell's section;
 * links count in hidden elements as well;
 * an end tag without its start in the same cell is ignored;
 * cell text is kept as written (entities decoded); jobs collapse or strip
@@ -27,11 +29,13 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
          "meta", "param", "source", "track", "wbr"}
@@ -79,9 +83,9 @@ class _Table:
         self.row = None
 
 
-def _span(v: str | None) -> int:
+def _span(v: str | None, most: int) -> int:
     try:
-        return max(int(v), 1) if v is not None else 1
+        return min(max(int(v), 1), most) if v is not None else 1
     except ValueError:
         return 1
 
@@ -99,6 +103,10 @@ class PageParser(HTMLParser):
         self.open_link: list | None = None
         self.skip_text = 0
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...]>`` has no meaning in a page: browsers skip it up to the next '>'."""
+        return self.parse_bogus_comment(i)
+
     def _within_table(self, tags: set[str]) -> int | None:
         """Index of the outermost open element of ``tags`` in the innermost open table."""
         found = None
@@ -147,7 +155,7 @@ class PageParser(HTMLParser):
             t.open_row()
         elif t is not None and tag in _CELLS:
             t.close_cell()
-            t.cell = [tag == "th", [], _span(a.get("colspan")), _span(a.get("rowspan"))]
+            t.cell = [tag == "th", [], _span(a.get("colspan"), 1_000), _span(a.get("rowspan"), 65_534)]
 
     def handle_endtag(self, tag):
         """Close the innermost open ``tag``, unless it lies outside the open cell or table."""
@@ -264,48 +272,47 @@ def page_links(body: str) -> list[tuple[int, str, str, bool]]:
     return [(i, href, "".join(parts), ctg) for i, (href, parts, ctg) in enumerate(p.links)]
 
 
-CELL_SCHEMA = ("fetch_id bigint, table_no int, part string, row_no int, col_no int, "
-               "is_th boolean, text string")
-LINK_SCHEMA = "fetch_id bigint, link_no int, href string, text string, in_ctg boolean"
-
-
-def _cells_batches(batches):
-    for batch in batches:
-        ids = batch.column("fetch_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        cols = [[] for _ in range(7)]
-        for fid, body in zip(ids, bodies):
-            if not body:
-                continue
-            for row in table_cells(body):
-                cols[0].append(fid)
-                for i, v in enumerate(row):
-                    cols[i + 1].append(v)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int32()),
-             pa.array(cols[2], pa.string()), pa.array(cols[3], pa.int32()),
-             pa.array(cols[4], pa.int32()), pa.array(cols[5], pa.bool_()),
-             pa.array(cols[6], pa.string())],
-            names=["fetch_id", "table_no", "part", "row_no", "col_no", "is_th", "text"])
-
-
-def _links_batches(batches):
-    for batch in batches:
-        ids = batch.column("fetch_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        cols = [[] for _ in range(5)]
-        for fid, body in zip(ids, bodies):
-            if not body:
-                continue
-            for row in page_links(body):
-                cols[0].append(fid)
-                for i, v in enumerate(row):
-                    cols[i + 1].append(v)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int32()),
-             pa.array(cols[2], pa.string()), pa.array(cols[3], pa.string()),
-             pa.array(cols[4], pa.bool_())],
-            names=["fetch_id", "link_no", "href", "text", "in_ctg"])
+def page_tables(body: str) -> list[dict]:
+    """All tables of a page, each as rows of texts by column; a slot without a cell is None."""
+    tables: dict[int, dict] = {}
+    for number, part, row, col, _, text in table_cells(body):
+        rows = tables.setdefault(number, {"table_no": number, "header": [], "body": []})[part]
+        rows.extend([] for _ in range(row + 1 - len(rows)))
+        rows[row].extend([None] * (col - len(rows[row])))
+        rows[row].append(text)
+    return list(tables.values())
+
+
+_ROWS = pa.list_(pa.list_(pa.string()))
+_TABLES = pa.list_(pa.struct([("table_no", pa.int32()), ("header", _ROWS), ("body", _ROWS)]))
+_LINKS = pa.list_(pa.struct([("link_no", pa.int32()), ("href", pa.string()), ("text", pa.string()), ("in_ctg", pa.bool_())]))
+TABLES = "array<struct<table_no: int, header: array<array<string>>, body: array<array<string>>>>"
+LINKS = "array<struct<link_no: int, href: string, text: string, in_ctg: boolean>>"
+PAGES_AT_ONCE = 16
+
+
+def _parsed(pages: DataFrame, parse: Callable[[str], list], name: str, ddl: str, kind: pa.DataType) -> DataFrame:
+    """``pages`` with ``name``, what ``parse`` finds in the body, and ``error`` in place of ``body``."""
+    kept = [f for f in pages.schema if f.name != "body"]
+    schema = StructType([*kept, StructField(name, DataType.fromDDL(ddl)), StructField("error", StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, PAGES_AT_ONCE):
+                batch = whole.slice(start, PAGES_AT_ONCE)
+                found, errors = [], []
+                for body in batch["body"].to_pylist():
+                    try:
+                        found.append(parse(body or ""))
+                        errors.append(None)
+                    except Exception as e:  # whatever is wrong with a page, the others go on
+                        found.append(None)
+                        errors.append(f"{type(e).__name__}: {e}")
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[f.name] for f in kept), pa.array(found, kind), pa.array(errors, pa.string())],
+                    names=[*(f.name for f in kept), name, "error"])
+
+    return pages.select(*[f.name for f in kept], "body").mapInArrow(run, schema)
 
 
 def _titles_batches(batches):
@@ -320,14 +327,17 @@ def _titles_batches(batches):
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def html_cells(pages: DataFrame) -> DataFrame:
-    """Cells of every table of every page in ``pages`` (fetch_id, body)."""
-    return pages.select("fetch_id", "body").mapInArrow(_cells_batches, CELL_SCHEMA)
+def html_tables(pages: DataFrame) -> DataFrame:
+    """Every row of ``pages`` with ``tables`` and ``error`` in place of ``body``. One of the two is NULL."""
+    return _parsed(pages, page_tables, "tables", TABLES, _TABLES)
 
 
 def html_links(pages: DataFrame) -> DataFrame:
-    """Links of every page in ``pages`` (fetch_id, body)."""
-    return pages.select("fetch_id", "body").mapInArrow(_links_batches, LINK_SCHEMA)
+    """Every row of ``pages`` with ``links`` and ``error`` in place of ``body``. One of the two is NULL."""
+    def links(body: str) -> list[dict]:
+        return [dict(zip(("link_no", "href", "text", "in_ctg"), x)) for x in page_links(body)]
+
+    return _parsed(pages, links, "links", LINKS, _LINKS)
 
 
 def html_titles(pages: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def test_asof_plan_has_no_cartesian_or_python(spark):
     p = spark.createDataFrame([("a", BASE.date())], "k string, d date")
     plan = asof_join(p, o, ["k"], "d", "t", ["seq"], ["v"])._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
-    assert "Window" in plan and "HashAggregate" in plan
+    # Observations are reduced where they are read, before the first exchange above the join with the intervals.
+    below = plan.split("partial_max")[1]
+    assert "Window" in plan and "BroadcastHashJoin" in below and "Exchange hashpartitioning" not in below.split("BroadcastHashJoin")[0]
 
 
 def test_refresh_twice_keeps_first_values(spark, data_root, tmp_path):

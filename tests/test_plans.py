@@ -11,7 +11,7 @@ from finpanel.streaming import jobs as stream_jobs
 
 BATCH_JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == jobs.__name__ and not n.startswith("_")
-              and n != "members_by_market"]
+              and n != "members_by_market" and list(inspect.signature(f).parameters) == ["spark", "data_dir"]]
 # Jobs that parse pages run the extractor in Python; no other job may.
 HTML_JOBS = {"html_table_cells", "us_members", "listing_pages_used", "kr_listing_members",
              "kr_members", "profile_names", "member_source", "member_changes", "summary_table_pick",
