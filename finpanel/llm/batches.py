@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.session import new_work_path
 
@@ -88,6 +90,9 @@ def merged(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 
@@ -95,4 +100,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``written`` makes inside this block when it ends.
+
+    Nothing that is still to be computed from them may leave the block; write a result before.
+    """
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        for path in _made.get():
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        _made.reset(token)

@@ -73,7 +73,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
-    return shingle_join.near_copies(table(spark, tables_dir, "documents"), words=4, percent=85)
+    return shingle_join.near_copies(table(spark, tables_dir, "documents"), words=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

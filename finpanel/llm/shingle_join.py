@@ -1,7 +1,6 @@
 """Near copies by the exact Jaccard similarity of word shingles.
 
-Every pair of documents whose shingle sets are similar enough is found, and none but those
-linked:
+Every pair of documents whose shingle sets are similar enough is linked, and none but those:
 
 1. Documents fall into bands by the size of their set; similar sets lie in the same band or in
    neighbouring ones. For each band the shingles are dealt by hash into one part more than two
@@ -9,10 +8,10 @@ linked:
    documents with a common part are the candidates.
 2. Each candidate is first compared with the smallest document of its part only. In a
    group of near copies, that already connects nearly all of them, without making pairs.
-3. Parts whose documents are still not connected are compared in full, in tiles: a bitmap of
-   each set, as long as the band needs, bounds the overlap from above by counting bits. Only pairs
-   that may reach the threshold, and that are not connected yet, go on.
-4. In both cases the sorted shingle arrays are intersected for the true similarity.
+3. Parts whose documents are still not connected are compared in full, in tiles.
+4. A bitmap of each set, as long as the band needs, bounds the overlap of every candidate pair from above by
+   counting bits. For pairs that may reach the threshold, the sorted shingle arrays are
+   intersected for the true similarity.
 """
 
 from __future__ import annotations
@@ -26,12 +25,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.llm.batches import MIX, distinct, groups, lists, merged, small_batches, utf8, word_hashes, written
+from finpanel.llm.batches import MIX, distinct, groups, merged, small_batches, utf8, word_hashes, written
 from finpanel.llm.bits import bit_table, may_have
 from finpanel.llm.components import components
 
 TILE = 2_000
-FEW_PARTS = 16
+# Documents that one text is compared with in one place.
+PARTNERS = 500
 
 
 def shingles(raw: bytes, words: int) -> np.ndarray:
@@ -53,11 +53,13 @@ def band(size: int, percent: int) -> int:
 
 
 def parts(own: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each part of the set, in its own band and in the next."""
+    """One hash for each part of the set, in its own band and in the next. Similar sets have at least one in common."""
     out = []
+    differ = (100 - percent) / (100 + percent)  # of the sum of two similar sets' sizes, at most
     for level in (band(len(own), percent), band(len(own), percent) + 1):
         largest = (100 / percent) ** (level + 1) + 1
-        count = int(2 * largest * (100 - percent) / (100 + percent)) + 1
+        most = int(2 * largest * differ)
+        count = most + most // 32 + 2
         part = (own >> np.uint64(16)) % np.uint64(count)
         order = np.argsort(part, kind="stable")
         part = part[order]
@@ -66,8 +68,9 @@ def parts(own: np.ndarray, percent: int) -> np.ndarray:
         mixed ^= mixed >> np.uint64(31)
         sums = np.add.reduceat(mixed * MIX, first)
         out.append((sums ^ (part[first] + np.uint64(level << 40))) * MIX)
-        if count <= FEW_PARTS:
-            # Few parts can all differ but for one that is empty in both sets, so that counts as common too.
+        if len(first) <= (len(own) + min(len(own) * 100 / percent, largest)) * differ:
+            # So few parts have shingles that all may differ. What a similar set then has in common is an
+            # empty part, and it has as few parts itself.
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), part[first])
             out.append((empty + np.uint64((level << 40) + (1 << 39))) * MIX)
     return np.concatenate(out).view(np.int64)
@@ -112,82 +115,117 @@ def compare_tile(tile: dict[str, np.ndarray], percent: int) -> np.ndarray:
     return np.sort(np.concatenate(found), axis=1)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar by their whole shingle sets."""
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    table = bit_table(ends.select(F.xxhash64("id").alias("hash")), "hash")
-
-    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in small_batches(batches, "text"):
-            own = [shingles(raw, words).tobytes() for raw in utf8(b["text"])]
-            yield pa.RecordBatch.from_arrays([b["id"], pa.array(own, pa.binary())], names=["id", "set"])
-
-    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps allow them to be similar. ``sets`` has ``key``, ``n`` and ``bits``."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keep = []
-            for x, y in zip(b["set_a"], b["set_b"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(bool(similar(common, len(x), len(y), percent)))
+            for n, m, x, y in zip(*(b[c].to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b"))):
+                x, y = (np.frombuffer(v, np.uint8) for v in (x, y))
+                size = min(len(x), len(y))
+                x, y = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+                keep.append(bool(similar((n + m - int(np.bitwise_count(x ^ y).sum())) // 2, n, m, percent)))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    near = docs.filter(may_have(table, F.xxhash64("id"))).join(ends, "id", "left_semi")
-    sets = near.mapInArrow(arrays, "id long, set binary")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(intersect, "a long, b long"))
+    side = lambda c: sets.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar by their whole shingle sets. ``docs`` has ``key`` and ``text``.
+
+    The texts of a's partners come to where a's text is, PARTNERS or so at a time, so a text that many are
+    compared with is in several places and no task holds more than one text and its next partner.
+    """
+    pairs = written(pairs, "candidates")
+    sizes = pairs.groupBy("a").agg(F.expr(f"1 + count(*) div {PARTNERS}").alias("places"))
+    placed = pairs.join(sizes, "a").withColumn("place", F.pmod(F.xxhash64("b"), "places"))
+    where = written(placed.select(F.col("b").alias("key"), "a", "place", F.lit(1).alias("side")).unionByName(
+        placed.select(F.col("a").alias("key"), "a", "place", F.lit(0).alias("side")).distinct()), "places")
+    table = bit_table(where.select(F.xxhash64("key").alias("hash")), "hash")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine = np.empty(0, np.uint64)
+        for b in small_batches(batches, "text"):
+            found = []
+            for a, side, key, raw in zip(*(b[c].to_pylist() for c in ("a", "side", "key")), utf8(b["text"])):
+                own = shingles(raw, words)
+                if side == 0:
+                    mine = own
+                elif similar(len(np.intersect1d(mine, own, assume_unique=True)), len(mine), len(own), percent):
+                    found.append((a, key))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    texts = docs.filter(may_have(table, F.xxhash64("key"))).join(where, "key")
+    return (texts.repartition("a", "place").sortWithinPartitions("a", "place", "side")
+            .select("a", "side", "key", "text").mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_copies(df: DataFrame, words: int = 4, percent: int = 85, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of ``percent`` or more.
 
-    Returns ``id_column`` (an integer), ``n_shingles`` and ``component_id``, the smallest id that
-    links lead to. One row for each input row. NULL and wordless texts have no shingles and are
-    linked with nothing. Rows with equal ids count as one document: links of either connect both.
-    A row without an id links like any other but lends its group no name; alone it has none.
+    Returns ``id_column`` (an integer), ``n_shingles``, ``component_id`` (the smallest id that links lead to),
+    ``text_hash`` (Spark's xxhash64 of the text) and ``stays``, true for the one row of each group with the
+    smallest id. One row for each input row. NULL and wordless texts have no shingles, are linked with
+    nothing and stay. Rows with equal ids but different texts are documents of their own; of rows equal in
+    both, all or none stay. A row without an id links like any other but lends its group no name; alone
+    it has none.
     """
-    docs = df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    own_id = F.col(id_column).cast("long")
+    repeated = df.groupBy(own_id.alias("id")).count().filter("count > 1")
+    table = bit_table(repeated.select(F.xxhash64("id").alias("hash")), "hash")
+    text_hash = F.xxhash64(text_column)
+    # Rows are told apart by their id, and by the text as well where the id may not be enough.
+    key = F.when(own_id.isNull() | may_have(table, F.xxhash64(own_id)), F.xxhash64(own_id, text_hash)).otherwise(own_id)
+    docs = df.select(own_id.alias("id"), text_hash.alias("text_hash"), key.alias("key"), F.col(text_column).alias("text"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small_batches(batches, "text"):
             own = [shingles(raw, words) for raw in utf8(b["text"])]
             yield pa.RecordBatch.from_pydict({
-                "id": b["id"], "n": pa.array(map(len, own), pa.int64()),
+                "id": b["id"], "text_hash": b["text_hash"], "key": b["key"], "n": pa.array(map(len, own), pa.int64()),
                 "set_hash": pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in own], pa.binary()),
-                "bits": pa.array([bitmap(x) if len(x) else None for x in own], pa.binary()),
-                "parts": lists([parts(x, percent) if len(x) else np.empty(0, np.int64) for x in own], pa.int64())})
+                "bits": pa.array([bitmap(x) if len(x) else None for x in own], pa.binary())})
+
+    sets = written(docs.mapInArrow(summarise, "id long, text_hash long, key long, n long, set_hash binary, bits binary"), "sets")
 
-    sets = written(docs.mapInArrow(summarise, "id long, n long, set_hash binary, bits binary, parts array<long>"), "sets")
+    # Equal sets are one class, named by its smallest key; the others of a class take no further part.
+    classes = sets.filter("n > 0").groupBy("set_hash").agg(F.min("key").alias("node"))
+    nodes = written(sets.select("id", "text_hash", "key", "n", "set_hash").join(classes, "set_hash", "left")
+                    .select("id", "text_hash", "key", "n", F.coalesce("node", "key").alias("node")), "nodes")
+    copies = written(nodes.filter("key != node or n = 0").select("key").distinct(), "copies")
+    single = docs.select("key", "text").join(copies, "key", "left_anti")
 
-    # Equal sets are one class, named by its smallest id; the others of a class take no further part.
-    classes = sets.filter("n > 0").groupBy("set_hash").agg(F.min("id").alias("node"))
-    nodes = written(sets.select("id", "n", "set_hash").join(classes, "set_hash", "left")
-                    .select("id", "n", F.coalesce("node", "id").alias("node")), "nodes")
-    copies = nodes.filter("id != node").select("id").distinct()
-    single = sets.filter("n > 0 and id is not null").join(copies, "id", "left_anti")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in small_batches(batches, "text"):
+            dealt = [parts(shingles(raw, words), percent) for raw in utf8(b["text"])]
+            keys = np.repeat(b["key"].to_numpy(), [len(x) for x in dealt])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(dealt)), pa.array(keys)], names=["part", "key"])
 
     group = Window.partitionBy("part")
-    shared = written(single.select("id", F.explode("parts").alias("part"))
-                     .select("part", "id", F.min("id").over(group).alias("first"), F.max("id").over(group).alias("last"))
+    shared = written(single.mapInArrow(deal, "part long, key long")
+                     .select("part", "key", F.min("key").over(group).alias("first"), F.max("key").over(group).alias("last"))
                      .filter("first != last").drop("last"), "shared")
-    links = written(verified(shared.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-                             .distinct(), docs, words, percent), "links")
+    bits = sets.select("key", "n", "bits").dropDuplicates(["key"])
+    near = shared.filter("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
+    links = written(verified(may_be_similar(near, bits, percent), docs, words, percent), "links")
     connected = written(components(links), "connected")
 
-    member = (shared.join(connected.withColumnRenamed("node", "id"), "id", "left")
-              .select("part", "id", F.coalesce("component", "id").alias("component")))
+    member = (shared.join(connected.withColumnRenamed("node", "key"), "key", "left")
+              .select("part", "key", F.coalesce("component", "key").alias("component")))
     # Many parts have the same documents; one of them is enough.
-    open_parts = (member.groupBy("part").agg(F.count("*").alias("docs"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"),
+    open_parts = (member.groupBy("part").agg(F.count("*").alias("docs"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("who"),
                                              F.min("component").alias("low"), F.max("component").alias("high"))
                   .filter("low != high").groupBy("who", "docs").agg(F.min("part").alias("part")))
     tiles = F.ceil(F.col("docs") / TILE)
-    tile = F.pmod(F.xxhash64("id"), tiles)
+    tile = F.pmod(F.xxhash64("key"), tiles)
     rows = (member.join(open_parts, "part").withColumn("tiles", tiles).withColumn("tile", tile)
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-            .select("part", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "id", "component",
+            .select("part", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "key", "component",
                     F.when(F.col("tile") == F.col("other"), 2).when(F.col("tile") < F.col("other"), 0).otherwise(1).alias("side")))
-    rows = rows.join(sets.select("id", "n", "bits").dropDuplicates(["id"]), "id")
+    rows = rows.join(bits, "key").withColumnRenamed("key", "id")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tile in groups(batches, ["part", "i", "j"]):
@@ -196,10 +234,12 @@ def near_copies(df: DataFrame, words: int = 4, percent: int = 85, id_column: str
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     tiled = rows.repartition("part", "i", "j").sortWithinPartitions("part", "i", "j")
-    more = written(tiled.mapInArrow(lambda b: merged(compared(b)), "a long, b long").distinct(), "pairs")
-    every = links.unionByName(verified(more, docs, words, percent))
-    every = every.unionByName(nodes.filter("id != node").select(F.col("id").alias("a"), F.col("node").alias("b")))
-    final = components(every).withColumnRenamed("node", "id")
-    return (nodes.join(final, "id", "left")
-            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "node").alias("component_id")))
+    more = tiled.mapInArrow(lambda b: merged(compared(b)), "a long, b long").distinct()
+    every = links.unionByName(written(verified(more, docs, words, percent), "more-links"))
+    found = (nodes.join(components(every), "node", "left")
+             .select("id", "text_hash", "n", F.coalesce("component", "node").alias("component")))
+    named = found.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("least"))
+    stays = (F.col("n") == 0) | (F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_hash") == F.col("least.text_hash")))
+    return (found.join(named, "component")
+            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.col("least.id").alias("component_id"),
+                    "text_hash", stays.alias("stays")))

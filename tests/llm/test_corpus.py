@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -127,6 +128,65 @@ def test_pipeline_drops_copies_with_a_fifth_of_new_text(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 3}
 
 
+def test_near_copies_of_rows_without_an_id_of_their_own(spark):
+    one, two, three = words(21, 300), words(22, 300), words(23, 300)
+    rows = [(5, one), (5, two), (9, two + ["new"]), (None, three), (7, three + ["x"] * 9), (8, ["y"] * 9 + three), (6, one), (None, words(24, 90))]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id, r.stays) for r in shingle_join.near_copies(df, 5, 80).collect())
+    assert got == Counter([(5, 5, True), (5, 5, True), (9, 5, False), (6, 5, False), (None, 7, False), (7, 7, True), (8, 7, False), (None, None, True)])
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_part(percent):
+    r = np.random.default_rng(4)
+    for size in (1, 2, 5, 9, 17, 40, 90, 300, 2000):
+        for _ in range(60):
+            own = np.unique(r.integers(0, 1 << 63, size, np.uint64))
+            common = own[r.permutation(len(own))[:r.integers(max(1, int(size * percent / 100)), size + 1)]]
+            added = r.integers(0, 1 << 63, int(len(own) * r.random() * (100 - percent) / percent) + 1, np.uint64)
+            other = np.unique(np.concatenate([common, added]))
+            if 100 * len(common) >= percent * len(np.union1d(own, other)):
+                assert np.intersect1d(shingle_join.parts(own, percent), shingle_join.parts(other, percent)).size
+
+
+def pipeline_rows():
+    """Made-up documents: good ones, one of a bad source, copies, a benchmark passage and a credential."""
+    bench = " ".join(words(30, 12, 10**6))
+    good = {k: " ".join(words(100 + k, 120, 3000)) for k in range(8)}
+    rows = [(k, t) for k, t in good.items()]
+    rows += [(1, good[0] + " more"), (3, " ".join(words(40, 120, 3000))), (3, "short"), (None, "short"), (None, good[5]), (2, good[2]),
+             (40, good[4] + " " + bench), (20, " ".join(words(41, 100, 3000)) + " password = hunter22x"), (21, None), (22, "")]
+    return bench, good, [(i, t, "en", "s", len(t or "")) for i, t in rows]
+
+
+def test_pipeline_stages_judge_row_by_row(spark, tmp_path):
+    bench, good, rows = pipeline_rows()
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, bench)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    texts = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    want = texts(docs)
+    for dropped, (_, stage) in zip([[(3, "short"), (None, "short"), (21, None), (22, "")],
+                                    [(1, good[0] + " more"), (None, good[5]), (2, good[2]), (40, good[4] + " " + bench)], []], corpus_pipeline.STAGES):
+        docs = stage(spark, docs, str(tmp_path))
+        want -= Counter(dropped)
+        assert texts(docs) == want and docs.columns == schema.replace(",", "").split()[::2]
+    masked = corpus_pipeline.mask_secrets(spark, docs, str(tmp_path))
+    assert "hunter22x" not in str(masked.collect()) and masked.count() == docs.count()
+    whole = corpus_pipeline.run(spark, str(tmp_path))
+    assert whole.count() == sum(want.values()) and "n_tokens" in whole.columns
+    leak = spark.createDataFrame([(4, good[4] + " " + bench, "en", "s", 1), (4, good[4], "en", "s", 1)], schema)
+    assert texts(corpus_pipeline.remove_benchmark_leaks(spark, leak, str(tmp_path))) == {(4, good[4]): 1}
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_components(spark):
     r = random.Random(1)
     edges = [(k, k + 1) for k in range(40)] + [(r.randrange(100, 200), r.randrange(100, 200)) for _ in range(60)]
