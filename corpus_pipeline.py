@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before kept and, but for the last, returns documents with
 the same columns. ``run`` writes each stage's result before the next reads it, so a stage that fails
-is repeated from files. Stages tell documents by ``doc_id``; rows without one cannot be singled out and stay.
+is repeated from files. Stages tell rows apart by ``doc_id`` and text, so documents that share an id, or have
+none, are judged one by one.
 """
 
 from __future__ import annotations
@@ -13,33 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.llm import bpe, decontaminate, host_rules, secrets, shingle_join
-from finpanel.llm.batches import written
+from finpanel.llm.batches import passing_tables, written
+from finpanel.session import new_work_path
 
 
-def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in the only column of ``found``."""
-    ids = found.toDF("found_id").distinct()
-    return docs.join(ids, docs["doc_id"] == ids["found_id"], "left_anti")
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, which tells documents apart: id and a hash of the text."""
+    return docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
+def without(docs: DataFrame, rows: DataFrame, how: str = "left_anti") -> DataFrame:
+    """``docs`` without those named by ``rows`` (doc_id, text_hash), or only those (``how`` left_semi)."""
+    found = rows.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+    return docs.join(found, same, how)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose source does."""
-    verdicts = host_rules.judge(docs)
-    return without(docs, verdicts.filter(~F.col("kept")).select("doc_id"))
+    verdicts = host_rules.judge(with_row(docs), id_column="row")
+    return without(docs, verdicts.filter(~F.col("kept")).select("row.*"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, which share 80 percent of their five-word shingles, the document with the smallest id, once."""
     found = written(shingle_join.near_copies(docs, words=5, percent=80), "near-copies")
-    kept = without(docs, found.filter("doc_id != component_id").select("doc_id"))
-    again = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    return without(kept, again).unionByName(kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    kept = without(docs, found.filter(~F.col("stays")))
+    again = found.filter("stays and n_shingles > 0").groupBy("doc_id", "text_hash").count().filter("count > 1")
+    return without(kept, again).unionByName(without(kept, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without(docs, found.filter("n_hit > 0").select("doc_id"))
+    found = decontaminate.contamination(with_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="row")
+    return without(docs, found.filter("n_hit > 0").select("row.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of the tables folder ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = new_work_path(spark, name.replace(" ", "-"))
+        with passing_tables(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
