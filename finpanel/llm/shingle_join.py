@@ -235,8 +235,10 @@ def near_copies(df: DataFrame, words: int = 4, percent: int = 85, id_column: str
 
     tiled = rows.repartition("part", "i", "j").sortWithinPartitions("part", "i", "j")
     more = tiled.mapInArrow(lambda b: merged(compared(b)), "a long, b long").distinct()
-    every = links.unionByName(written(verified(more, docs, words, percent), "more-links"))
-    found = (nodes.join(components(every), "node", "left")
+    more = written(verified(more, docs, words, percent), "more-links")
+    if not more.isEmpty():
+        connected = components(connected.toDF("a", "b").unionByName(more))
+    found = (nodes.join(connected, "node", "left")
              .select("id", "text_hash", "n", F.coalesce("component", "node").alias("component")))
     named = found.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("least"))
     stays = (F.col("n") == 0) | (F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_hash") == F.col("least.text_hash")))
