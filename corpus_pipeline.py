@@ -25,7 +25,8 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rows: DataFrame, how: str = "left_anti") -> DataFrame:
     """``docs`` without those named by ``rows`` (doc_id, text_hash), or only those (``how`` left_semi)."""
-    found = rows.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    # Written first, so that Spark knows the size before it plans the join: while the list is short, texts stay where they are.
+    found = written(rows.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct(), "found")
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
     return docs.join(found, same, how)
 
