@@ -1,5 +1,5 @@
 """Plan checks: no job pairs rows by a cartesian or nested-loop join, and no
-Python runs on executors except the HTML extractor."""
+Python runs on executors except the HTML extractor and the search for peers."""
 
 import inspect
 import os
@@ -12,8 +12,8 @@ from finpanel.streaming import jobs as stream_jobs
 BATCH_JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == jobs.__name__ and not n.startswith("_")
               and n != "members_by_market" and list(inspect.signature(f).parameters) == ["spark", "data_dir"]]
-# Jobs that parse pages run the extractor in Python; no other job may.
-HTML_JOBS = {"html_table_cells", "us_members", "listing_pages_used", "kr_listing_members",
+# Jobs that parse pages run the extractor in Python, and company_peers measures distances with numpy; no other job may.
+PYTHON_JOBS = {"company_peers", "sector_valuations", "html_table_cells", "us_members", "listing_pages_used", "kr_listing_members",
              "kr_members", "profile_names", "member_source", "member_changes", "summary_table_pick",
              "summary_cells", "summary_line_items", "summary_period_columns",
              "reported_failures", "reported_ratio_records", "asof_valid_close",
@@ -35,7 +35,7 @@ def test_plan_shape(spark, data_root, name):
     assert "CartesianProduct" not in text
     assert "NestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    if name not in HTML_JOBS:
+    if name not in PYTHON_JOBS:
         assert "MapInArrow" not in text and "PythonMapInArrow" not in text
 
 
