@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -51,7 +52,8 @@ def patterns() -> list[tuple[str, bytes, int, list[tuple[int, bytes]], regex.Pat
     out = []
     for notice, (label, errors) in NOTICES.items():
         padded = f" {notice} ".encode()
-        fuzzy = regex.compile(b"(?b)(?:" + regex.escape(padded, literal_spaces=True) + b"){e<=%d}" % errors)
+        # Errors are allowed inside the notice only: it starts and ends where words do.
+        fuzzy = regex.compile(b"(?b) (?:" + regex.escape(notice.encode(), literal_spaces=True) + b"){e<=%d} " % errors)
         out.append((label, padded, errors, parts(padded, errors), fuzzy))
     return out
 
@@ -71,10 +73,12 @@ def scan(raw: bytes) -> tuple[int, list[tuple[str, int, int, int, float]]]:
     """
     words = raw.translate(WORD_BYTES).split()
     text = b" " + b" ".join(words) + b" "
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    word_at = lambda space: int(np.searchsorted(spaces, space))
     found = []
     for phrase, label in PHRASES.items():
         key = f" {phrase} ".encode()
-        found += [(label, text.count(b" ", 0, at), phrase.count(" ") + 1, -1, 1.0) for at in places(text, key)]
+        found += [(label, word_at(at), phrase.count(" ") + 1, -1, 1.0) for at in places(text, key)]
     for label, notice, errors, seeds, fuzzy in patterns():
         seen = set()
         for offset, seed in seeds:
@@ -85,8 +89,7 @@ def scan(raw: bytes) -> tuple[int, list[tuple[str, int, int, int, float]]]:
                     seen.add(match.span())
                     start, end = match.span()
                     wrong = sum(match.fuzzy_counts)
-                    first = text.count(b" ", 0, start + 1) - 1 if text[start] == 32 else text.count(b" ", 0, start) - 1
-                    found.append((label, max(first, 0), len(text[start:end].split()), wrong,
+                    found.append((label, word_at(start), len(text[start:end].split()), wrong,
                                   1 - wrong / len(notice)))
     return len(words), found
 

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -275,6 +276,19 @@ def test_notices(spark, empty):
     assert not got[3].notices and not got[4].notices and notices.find_notices(empty).count() == 0
 
 
+@pytest.mark.parametrize("text", ["submit license", "permit license", "we limit license fees", "omit licenses"])
+def test_words_that_end_like_a_notice_are_none(text):
+    assert notices.scan(text.encode())[1] == []
+
+
+def test_notices_with_errors_and_in_long_texts():
+    assert [x[:4] for x in notices.scan(b"under the mti-license, mit licence")[1]] == [("mit", 4, 2, 1)]
+    start = time.monotonic()
+    n, found = notices.scan(b"mit license " * 100_000)
+    assert n == 200_000 and {x[1] for x in found if x[3] < 0} == set(range(0, n, 2))
+    assert time.monotonic() - start < 20
+
+
 def test_secrets_in_nested_encodings(spark, empty):
     plain = "password = madeup-value-1"
     packed = base64.b64encode(gzip.compress(plain.encode())).decode()
