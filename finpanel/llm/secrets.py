@@ -10,9 +10,12 @@ that decode to each other end. Every find carries the span of the original text
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,8 +37,15 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % BASE64_LEAST)
 BASE64_NEXT = re.compile(r"[ \t]*\r?\n[ \t>]*([A-Za-z0-9+/_-]+={0,2})")
 BLOCK, OVERLAP = 1 << 20, 1 << 16
 
-# A layer: its text and, for each character, where its source starts and ends in the original.
-Layer = tuple[str, list[int] | None, list[int] | None]
+
+class Layer(NamedTuple):
+    """A text in pieces: where each starts, and (start, end, plain) of its source in the original.
+
+    A plain piece stands in the original as it is; any other was decoded from the whole of its source.
+    """
+    text: str
+    at: list[int]
+    sources: list[tuple[int, int, bool]]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -49,34 +59,42 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def source(layer: Layer, start: int, end: int) -> tuple[int, int]:
-    """The original span of ``layer[start:end]``."""
-    _, starts, ends = layer
-    return (start, end) if starts is None else (starts[start], ends[end - 1])
+    """The original span of ``layer.text[start:end]``."""
+    first, last = (bisect_right(layer.at, k) - 1 for k in (start, end - 1))
+    low, _, plain = layer.sources[first]
+    begin, high, exact = layer.sources[last]
+    return low + (start - layer.at[first] if plain else 0), begin + end - layer.at[last] if exact else high
 
 
 def rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """``layer`` with every match of ``pattern`` decoded; None if nothing changes."""
-    text, out, starts, ends, at = layer[0], [], [], [], 0
+    out, pieces, sources, size, at = [], [], [], 0, 0
 
     def keep(start: int, end: int) -> None:
-        out.append(text[start:end])
-        starts.extend(range(start, end) if layer[1] is None else layer[1][start:end])
-        ends.extend(range(start + 1, end + 1) if layer[2] is None else layer[2][start:end])
-
-    for m in pattern.finditer(text):
+        nonlocal size
+        k = bisect_right(layer.at, start) - 1
+        while start < end and k < len(layer.at) and layer.at[k] < end:
+            low, high, plain = layer.sources[k]
+            pieces.append(size + max(layer.at[k] - start, 0))
+            sources.append((low + max(start - layer.at[k], 0) if plain else low, high, plain))
+            k += 1
+        out.append(layer.text[start:end])
+        size += end - start
+
+    for m in pattern.finditer(layer.text):
         new = decode(m[0])
         if new is None:
             continue
         keep(at, m.start())
-        a, b = source(layer, *m.span())
         out.append(new)
-        starts += [a] * len(new)
-        ends += [b] * len(new)
+        pieces.append(size)
+        sources.append((*source(layer, *m.span()), False))
+        size += len(new)
         at = m.end()
     if not out:
         return None
-    keep(at, len(text))
-    return "".join(out), starts, ends
+    keep(at, len(layer.text))
+    return Layer("".join(out), pieces, sources)
 
 
 def percent_text(run: str) -> str | None:
@@ -173,14 +191,13 @@ def base64_texts(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str,
 
 def decoded(layer: Layer) -> Iterator[Layer]:
     """The layers directly inside ``layer``."""
-    text = layer[0]
+    text = layer.text
     for mark, run, decode in (("%", PERCENT_BYTES, percent_text), ("\\u", ESCAPES, escape_text)):
         if mark in text and (new := rewritten(layer, run, decode)):
             yield new
     for lines in base64_lines(text):
         for new, start, end in base64_texts(text, lines):
-            a, b = source(layer, start, end)
-            yield new, [a] * len(new), [b] * len(new)
+            yield Layer(new, [0], [(*source(layer, start, end), False)])
 
 
 def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -188,18 +205,22 @@ def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
     order = lambda x: (x[1], KINDS.index(x[0]), x[2])
     plain = sorted(plain_spans(text), key=order)
     deep: set[tuple[str, int, int]] = set()
-    seen: set[tuple[str, int, int]] = set()
-    work: list[Layer] = list(decoded((text, None, None)))
+    seen: set[tuple[bytes, int, int]] = set()
+    # Layers are made one at a time, so that at most one for each level of nesting is held.
+    work = [decoded(Layer(text, [0], [(0, len(text), True)]))]
     while work:
-        layer = work.pop()
-        if not layer[0]:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer.text:
             continue
-        key = (layer[0], layer[1][0], layer[2][-1])
+        key = (hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), *source(layer, 0, len(layer.text)))
         if key in seen:
             continue
         seen.add(key)
-        deep.update((kind, *source(layer, a, b)) for kind, a, b in plain_spans(layer[0]))
-        work += decoded(layer)
+        deep.update((kind, *source(layer, a, b)) for kind, a, b in plain_spans(layer.text))
+        work.append(decoded(layer))
     return plain, sorted(deep - set(plain), key=order)
 
 

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -231,6 +232,29 @@ def test_passages_with_changed_words(spark):
     assert got <= set(planted) and recall[0.05] == recall[0.1] == 1 and recall[0.2] >= 0.95
 
 
+def test_passage_in_most_documents(spark, monkeypatch):
+    """Its seeds are so frequent that they are dealt to tasks by document; exact and changed copies are still all found."""
+    monkeypatch.setattr(passages, "SAMPLE", 1)
+    monkeypatch.setattr(passages, "FREQUENT_PLACES", 50)
+    common = words(77, 70, 10**6)
+    texts = [(k, " ".join(words(4000 + k, 30, 10**6) + (changed(common, 20, k) if k % 2 else common) + words(5000 + k, 30, 10**6)))
+             for k in range(120)]
+    got = passages.shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(1, 120))
+    assert all(r.source_id < r.doc_id and 25 <= r.start_word <= 35 and 95 <= r.end_word <= 105 for r in got)
+
+
+def test_common_words_equal_a_plain_table():
+    r = random.Random(5)
+    for _ in range(200):
+        a, b = ([r.randrange(6) for _ in range(r.randrange(20))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        assert passages.common_words(np.array(a, np.uint32), np.array(b, np.uint32)) == best[-1][-1]
+
+
 def test_model_beats_single_tokens_on_held_out_texts(spark, empty):
     r = random.Random(2)
     follow = {k: [r.randrange(50) for _ in range(3)] for k in range(50)}
@@ -331,6 +355,19 @@ def test_secrets_in_wrapped_base64():
         assert secrets.find_spans(text)[1] == [("assign", 0, len(text))]
 
 
+def test_secrets_search_holds_one_layer_at_a_time():
+    # The password is made up for the test.
+    packed = base64.b64encode(gzip.compress(b"a b " * (6 << 20) + b"password: hunter22x")).decode()
+    long = "%41 " + "lorem ip " * 200_000 + "password%3A hunter22x"
+    tracemalloc.start()
+    try:
+        assert secrets.find_spans(packed)[1] == [("assign", 0, len(packed))]
+        assert secrets.find_spans(long)[1] == [("assign", len(long) - 21, len(long))]
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     page = "HTTP/1.1 200 OK\r\nX-Page-Id: {}\r\n\r\n{}"
     one = "1 0 Made\nURL IP-address Archive-date Content-type Archive-length\n"
