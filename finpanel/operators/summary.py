@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.columns import (FREQ_ANNUAL, FREQ_QUARTERLY, collapse_space,
                                         lenient_number, period_month_end, ustrip)
 from finpanel.operators.pages import bodies, latest_of_kind
-from finpanel.session import materialize
+from finpanel.session import materialize, new_work_path, saved
 from finpanel.sources.html import TABLES, html_tables
 from finpanel.sources.tables import path_exists
 
@@ -67,17 +67,18 @@ def latest_summaries(raw_pages: DataFrame, remembered: str | None = None) -> Dat
     a page that has not changed since an earlier run is not parsed again.
     """
     latest = latest_of_kind(raw_pages, ["summary"])
-    pages = bodies(raw_pages, latest).select("fetch_id", "ticker", "body")
+    pages = bodies(raw_pages, latest, "summary").select("fetch_id", "ticker", "body")
     if remembered is None:
         return materialize(summary_tables(pages.drop("fetch_id")).select("ticker", "table", "error"))
     spark, folder = raw_pages.sparkSession, f"{remembered}/{RULES}"
     schema = f"ticker string, digest string, error string, table {TABLES[len('array<'):-1]}"
-    digests = materialize(pages.select("fetch_id", "ticker", F.sha2(F.coalesce("body", F.lit("")).cast("binary"), 256).alias("digest")))
+    digest = F.sha2(F.coalesce("body", F.lit("")).cast("binary"), 256).alias("digest")
+    digests = saved(pages.select("fetch_id", "ticker", digest), new_work_path(spark, "page-digests"))
     fresh = digests
     if path_exists(spark, folder):
         known = spark.read.schema(schema).parquet(folder).select("ticker", "digest")
         fresh = digests.join(known, ["ticker", "digest"], "left_anti")
-    # Ids are few next to the bodies, which stay where they were read.
+    # Ids are few next to the bodies and of known size, so they are broadcast and bodies stay where they were read.
     unread = pages.drop("ticker").join(fresh, "fetch_id").drop("fetch_id")
     summary_tables(unread).select("ticker", "digest", "error", "table").write.mode("append").parquet(folder)
     return digests.join(spark.read.schema(schema).parquet(folder), ["ticker", "digest"]).select("ticker", "table", "error")

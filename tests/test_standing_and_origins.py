@@ -56,3 +56,19 @@ def test_sheets_come_back_unchanged(spark, tmp_path):
     panel.export_wide(spark.createDataFrame(rows, STORED_CELLS), str(tmp_path / "sheets"))
     assert sorted(map(tuple, panel.read_sheets(spark, str(tmp_path / "sheets"), "US").collect()), key=repr) == sorted(rows, key=repr)
     assert panel.read_sheets(spark, str(tmp_path / "sheets"), "KR").count() == 0
+
+
+def test_bodies_stay_where_they_are_read(spark, tables_dir):
+    """Only the short list of fetch ids moves, also when Spark cannot know its length from the plan."""
+    from finpanel.operators.pages import bodies, latest_of_kind
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    raw = Tables(spark, tables_dir(raw_pages=[(k, "summary", f"{k:06}", 1, 200, at, "x" * 9_000 + str(k)) for k in range(300)])).raw_pages()
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "6000")
+    try:
+        found = bodies(raw, latest_of_kind(raw, ["summary"]), "summary")
+        assert found.count() == 300
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(name, before)
