@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.columns import nan_to_null, wall_clock
@@ -59,27 +59,21 @@ def latest_quotes(prices: DataFrame) -> DataFrame:
 
 def price_coverage(prices: DataFrame, shares: DataFrame) -> DataFrame:
     """Per ticker: bar counts, NULL closes, corrections, span, share rows."""
-    # One shuffle on (ticker, wall-clock time) serves the three fine-grained
-    # aggregations below; only the per-ticker roll-up shuffles again, after
-    # map-side partial aggregation.
-    p = (prices.select("ticker", "ts", "seq", wall_clock("ts", "tz").alias("local_time"),
-                       nan_to_null("close").isNull().alias("no_close"))
-         .repartition("ticker", "local_time"))
-    # Re-landed copies share (ticker, ts, seq) and are equal: count them once.
-    rows = (p.groupBy("ticker", "local_time", "seq", "ts")
-            .agg(F.max("no_close").alias("no_close")))
-    # Rows per (ticker, local_time, seq); several only when two instants
-    # share one wall-clock time (the repeated hour when clocks go back).
-    per_seq = (rows.groupBy("ticker", "local_time", "seq")
-               .agg(F.count(F.lit(1)).alias("c"),
-                    F.count_if(F.col("no_close")).alias("nulls")))
-    per_time = (per_seq.groupBy("ticker", "local_time")
-                .agg(F.sum("c").alias("n"), F.min_by("c", "seq").alias("c_first"),
-                     F.sum("nulls").alias("nulls")))
-    pstats = (per_time.groupBy("ticker")
-              .agg(F.sum("n").alias("bars"),
-                   F.sum("nulls").alias("null_closes"),
-                   F.sum(F.col("n") - F.col("c_first")).alias("corrections"),
+    # Rows of one (ticker, wall-clock time) are few: sorted, they tell copies and corrections from the rows before
+    # them, so a task holds sorted rows, which can spill, and no table of all keys.
+    p = prices.select("ticker", "ts", "seq", wall_clock("ts", "tz").alias("local_time"),
+                      nan_to_null("close").isNull().alias("no_close"))
+    at = Window.partitionBy("ticker", "local_time").orderBy(F.asc_nulls_last("seq"), "ts", F.desc("no_close"))
+    before = lambda c: F.lag(c).over(at).eqNullSafe(F.col(c))
+    copy = F.coalesce(F.lag(F.lit(True)).over(at), F.lit(False)) & before("seq") & before("ts")
+    # Re-landed copies share (ticker, ts, seq) and are equal: count them once. Two instants can share one
+    # wall-clock time (the repeated hour when clocks go back).
+    rows = p.select("ticker", "local_time", "no_close", copy.alias("copy"),
+                    (~F.first("seq").over(at).eqNullSafe(F.col("seq"))).alias("correction"))
+    pstats = (rows.filter(~F.col("copy")).groupBy("ticker")
+              .agg(F.count(F.lit(1)).alias("bars"),
+                   F.count_if("no_close").alias("null_closes"),
+                   F.count_if("correction").alias("corrections"),
                    F.min("local_time").alias("first_price"),
                    F.max("local_time").alias("last_price")))
     s = wall_clock_shares(shares)
