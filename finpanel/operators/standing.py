@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,9 @@ from finpanel.session import materialize
 
 PEERS = ["market", "freq", "ratio", "label"]
 # Companies whose peers one task looks for at a time.
-BLOCK = 1_000
+BLOCK = 5_000
+# How many companies on each side, by first rank, a search for peers starts with.
+NEAR = 500
 
 
 def with_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -111,21 +114,44 @@ def sector_valuations(days: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def nearest(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
-    """For each of ``own``, the ``places`` nearest others in ``everyone`` by squared distance of their points."""
+    """For each of ``own``, the ``places`` nearest others in ``everyone`` by squared distance of their points.
+
+    ``everyone`` is in ticker order, which settles equal distances. Companies are sorted by their first rank, and
+    those around a company are looked at until all others are farther away in that rank alone.
+    """
+    def points(companies: pa.StructArray) -> np.ndarray:
+        return companies.field("ranks").flatten().to_numpy().reshape(len(companies), -1)
+
     for batch in batches:
-        for row in batch.to_pylist():
-            names = [x["ticker"] for x in row["everyone"]]  # in string order, which settles equal distances
-            points = np.array([x["ranks"] for x in row["everyone"]], np.int64)
-            out = []
-            for x in row["own"]:
-                far = ((points - np.array(x["ranks"], np.int64)) ** 2).sum(axis=1)
-                k = min(places + 1, len(far))
-                close = np.flatnonzero(far <= np.partition(far, k - 1)[k - 1])
-                close = [i for i in close[np.argsort(far[close], kind="stable")].tolist() if names[i] != x["ticker"]]
-                out += [(row["market"], row["label"], x["ticker"], n + 1, names[i], int(far[i])) for n, i in enumerate(close[:places])]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
-                                                 names=["market", "label", "ticker", "place", "peer", "distance"])
+        for i in range(batch.num_rows):
+            own, everyone = batch["own"][i].values, batch["everyone"][i].values
+            tickers, n = everyone.field("ticker"), len(everyone)
+            order = np.argsort(points(everyone)[:, 0], kind="stable")
+            ranks = np.ascontiguousarray(points(everyone)[order].T)
+            k = min(places + 1, n)
+            mine, peers, far = [], [], []
+            for me, x in zip(pc.index_in(own.field("ticker"), tickers).to_pylist(), points(own)):
+                middle, reach = int(np.searchsorted(ranks[0], x[0])), NEAR
+                while True:
+                    low, high = max(0, middle - reach), min(n, middle + reach)
+                    d = sum((r[low:high] - v) ** 2 for r, v in zip(ranks, x))
+                    limit = np.partition(d, k - 1)[k - 1] if len(d) >= k else np.inf
+                    if (low == 0 or (x[0] - ranks[0, low - 1]) ** 2 > limit) and (high == n or (ranks[0, high] - x[0]) ** 2 > limit):
+                        break
+                    reach *= 4
+                close = np.flatnonzero(d <= limit)
+                at = order[low + close]
+                found = np.lexsort((at, d[close]))
+                found = found[at[found] != me][:places]
+                mine.append(np.full(len(found), me))
+                peers.append(at[found])
+                far.append(d[close][found])
+            sizes = [len(p) for p in peers]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(batch["market"][i], sum(sizes)), pa.repeat(batch["label"][i], sum(sizes)),
+                 tickers.take(pa.array(np.concatenate(mine))), pa.array(np.concatenate([np.arange(1, s + 1) for s in sizes])),
+                 tickers.take(pa.array(np.concatenate(peers))), pa.array(np.concatenate(far))],
+                names=["market", "label", "ticker", "place", "peer", "distance"])
 
 
 def company_peers(standing: DataFrame, places: int = 5, ratios: Sequence[str] = ("ROE", "PBR", "PER", "ROA")) -> DataFrame:
@@ -133,7 +159,7 @@ def company_peers(standing: DataFrame, places: int = 5, ratios: Sequence[str] =
     all ``ratios``. Distance is the sum of squared differences of ranks; ties go by ticker.
 
     Companies are compared in blocks against all companies of their market and year, of which there is one row
-    each; pairs are never written out.
+    each; pairs are never written out. Blocks are dealt out one by one, so a task gets few copies of that row at a time.
     """
     own = standing.filter((F.col("freq") == FREQ_ANNUAL) & F.col("ratio").isin(*ratios))
     ranks = F.array(*[F.max(F.when(F.col("ratio") == r, F.col("rank"))) for r in ratios])
@@ -145,6 +171,6 @@ def company_peers(standing: DataFrame, places: int = 5, ratios: Sequence[str] =
     sizes = everyone.select("market", "label", F.expr(f"1 + size(everyone) div {BLOCK}").alias("blocks"))
     blocks = (points.join(sizes, ["market", "label"])
               .groupBy("market", "label", F.pmod(F.xxhash64("ticker"), "blocks").alias("block")).agg(F.collect_list(one).alias("own")))
-    return (blocks.join(everyone, ["market", "label"]).select("market", "label", "own", "everyone")
+    return (blocks.join(everyone, ["market", "label"]).repartition("market", "label", "block").select("market", "label", "own", "everyone")
             .mapInArrow(lambda b: nearest(b, places), "market string, label string, ticker string, place long, peer string, distance long")
             .withColumn("place", F.col("place").cast("int")))

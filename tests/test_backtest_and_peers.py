@@ -2,8 +2,11 @@
 
 import datetime as dt
 import random
+import tracemalloc
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from finpanel.operators import backtest, history, standing
@@ -84,3 +87,26 @@ def test_every_version_comes_back_from_the_packed_table(spark):
     for run, market in product(runs, ("US", "KR")):
         want = {(x[4], None if x[6] != x[6] else x[6]) for x in rows if x[0] == run and x[1] == market}
         assert {(x.ticker, x.value) for x in history.version_at(packed, market, run).collect()} == want
+
+
+def test_peers_of_many_companies_stay_small_in_memory():
+    """Made-up ranks: the search equals all pairs, and holds far less than an object for each company of each block."""
+    r = np.random.default_rng(3)
+    n, blocks = 4_000, 40
+    ranks = np.stack([r.permutation(n) + 1 for _ in range(4)], axis=1)
+    ranks[:50] = ranks[0]
+    companies = [{"ticker": f"t{k:05}", "ranks": x} for k, x in enumerate(ranks.tolist())]
+    one = pa.array([companies])
+    own = pa.array([companies[k::n // 20] for k in range(blocks)])
+    batch = pa.RecordBatch.from_pydict({"market": ["US"] * blocks, "label": ["2024"] * blocks, "own": own, "everyone": pa.concat_arrays([one] * blocks)})
+    tracemalloc.start()
+    got = [x for b in standing.nearest(iter([batch]), 5) for x in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(got) == 5 * sum(len(x) for x in own) and peak < 20e6
+    found = {}
+    for x in got:
+        found.setdefault(int(x["ticker"][1:]), []).append((x["distance"], int(x["peer"][1:])))
+    for k, near in found.items():
+        far = ((ranks - ranks[k]) ** 2).sum(axis=1)
+        assert near == sorted((int(d), j) for j, d in enumerate(far) if j != k)[:5]
