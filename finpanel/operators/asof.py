@@ -24,8 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.functions.ordering import (key_micros, key_seq, micros_to_ntz,
-                                         ntz_micros, order_key)
 from finpanel.session import materialize
 
 
@@ -50,54 +48,15 @@ def reduce_to_days(obs: DataFrame, by: Sequence[str], time_col: str,
     with the observation's time, order column and values. Values of the
     winning row are kept even when NULL.
 
-    Rows are shuffled once, by (key, serving day), so a key with dense
-    intraday data is spread over its days. Two hash aggregations then run
-    in the same stage: the greatest ``order`` per (key, day, time), then
-    the greatest time per (key, day). Both carry only fixed-width values.
+    Rows are shuffled once, by (key, serving day), so a key with dense intraday data is spread over
+    its days. A task then sorts its rows and keeps each day's last one, which needs no table of all days in memory.
     """
     if len(order) > 1:
         raise ValueError("at most one tie-breaking column is supported")
-    keys = [*by, _DAY]
-    rows = (obs.select(*[F.col(c) for c in by], serving_day(F.col(time_col)).alias(_DAY),
-                       F.col(time_col), *[F.col(c) for c in order], *[F.col(v) for v in values])
-            .repartition(*keys))
-    if order:
-        o = order[0]
-        per_time = rows.groupBy(*keys, time_col).agg(
-            F.max(o).alias(o), *[F.max_by(v, o).alias(v) for v in values])
-    else:
-        per_time = rows.groupBy(*keys, time_col).agg(*[F.max(v).alias(v) for v in values])
-    per_day = per_time.groupBy(*keys).agg(
-        F.max(time_col).alias(time_col),
-        *[F.max_by(c, time_col).alias(c) for c in list(order) + list(values)])
-    fields = [F.col(time_col)] + [F.col(c) for c in order] + [F.col(v) for v in values]
-    return per_day.select(*[F.col(c) for c in by], F.col(_DAY), F.struct(*fields).alias(match))
-
-
-def reduce_to_days_single(obs: DataFrame, by: Sequence[str], time_col: str,
-                          order: Sequence[str], values: Sequence[str],
-                          match: str = _MATCH) -> DataFrame:
-    """As :func:`reduce_to_days`, in one aggregation over a packed
-    (time, order) key. A streaming query allows only one stateful
-    aggregation, so streams use this form; batch jobs use the faster one."""
-    if len(order) > 1:
-        raise ValueError("at most one tie-breaking column is supported")
-    as_date = dict(obs.dtypes)[time_col] == "date"
-    seq = F.col(order[0]) if order else None
-    key = order_key(ntz_micros(F.col(time_col)), seq)
-    reduced = (obs.select(*[F.col(c) for c in by],
-                          serving_day(F.col(time_col)).alias(_DAY),
-                          key.alias("_asof_key"), *[F.col(v) for v in values])
-               .groupBy(*by, _DAY)
-               .agg(F.max("_asof_key").alias("_asof_key"),
-                    *[F.max_by(v, "_asof_key").alias(v) for v in values]))
-    k = F.col("_asof_key")
-    t = micros_to_ntz(key_micros(k))
-    fields = [(F.to_date(t) if as_date else t).alias(time_col)]
-    fields += [key_seq(k).alias(c) for c in order]
-    fields += [F.col(v) for v in values]
-    return reduced.select(*[F.col(c) for c in by], F.col(_DAY),
-                          F.struct(*fields).alias(match))
+    fields = [time_col, *order, *values]
+    last = F.lead(F.lit(True)).over(Window.partitionBy(*by, _DAY).orderBy(*fields)).isNull()
+    return (obs.select(*by, serving_day(F.col(time_col)).alias(_DAY), *fields).withColumn("_last", last)
+            .filter("_last").select(*by, _DAY, F.struct(*fields).alias(match)))
 
 
 def reduce_to_intervals(obs: DataFrame, by: Sequence[str], time_col: str, order: Sequence[str], values: Sequence[str],
