@@ -96,3 +96,14 @@ def test_colliding_stored_keys_fail_the_refresh(spark, tables_dir, tmp_path):
                                  stored_cells=stored))
     with pytest.raises(KeyCollision):
         R.refresh_derived(t, PanelStore(spark, str(tmp_path / "s")), seed=t.stored_cells())
+
+
+def test_coverage_keeps_no_table_of_all_times(spark):
+    from finpanel.operators.prices import price_coverage
+    from finpanel.sources.tables import PRICES, SHARES
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    prices = spark.createDataFrame([("A", at, 1, 5.0, "UTC"), ("A", at, 1, 5.0, "UTC"), ("A", at, 2, None, "UTC")], PRICES)
+    found = price_coverage(prices, spark.createDataFrame([], SHARES))
+    assert tuple(found.first())[:4] == ("A", 2, 1, 1)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert not [x for x in plan.splitlines() if "HashAggregate(keys=[ticker" in x and "local_time" in x.split("functions=")[0]]
