@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm import bpe, decontaminate, host_rules, secrets, shingle_join
 from finpanel.llm.batches import passing_tables, written
+from finpanel.llm.bits import bit_table, bits_for, may_have
 from finpanel.session import new_work_path
 
 
@@ -24,11 +25,18 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, rows: DataFrame, how: str = "left_anti") -> DataFrame:
-    """``docs`` without those named by ``rows`` (doc_id, text_hash), or only those (``how`` left_semi)."""
-    # Written first, so that Spark knows the size before it plans the join: while the list is short, texts stay where they are.
+    """``docs`` without those named by ``rows`` (doc_id, text_hash), or only those (``how`` left_semi).
+
+    Only documents that a bit table of the names lets through are joined, so the other texts are never shuffled.
+    """
     found = written(rows.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct(), "found")
+    size = bits_for(found.count())
+    name = lambda doc_id, text_hash: F.xxhash64(doc_id.cast("string"), text_hash)
+    table = bit_table(found.select(name(F.col("found_id"), "found_hash").alias("name")), "name", size)
+    named = may_have(table, name(docs["doc_id"], F.xxhash64(docs["text"])), size)
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
-    return docs.join(found, same, how)
+    joined = docs.filter(named).join(found, same, how)
+    return joined if how == "left_semi" else docs.filter(~named).unionByName(joined)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +48,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, which share 80 percent of their five-word shingles, the document with the smallest id, once."""
     found = written(shingle_join.near_copies(docs, words=5, percent=80), "near-copies")
-    kept = without(docs, found.filter(~F.col("stays")))
-    again = found.filter("stays and n_shingles > 0").groupBy("doc_id", "text_hash").count().filter("count > 1")
-    return without(kept, again).unionByName(without(kept, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    rows = found.groupBy("doc_id", "text_hash").agg(F.every("stays").alias("stays"), F.max("n_shingles").alias("n"), F.count("*").alias("times"))
+    again = F.col("stays") & (F.col("n") > 0) & (F.col("times") > 1)
+    return (without(docs, rows.filter(~F.col("stays") | again))
+            .unionByName(without(docs, rows.filter(again), "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from finpanel.llm import (archives, bpe, components, decontaminate, host_rules, interpolation, notices, passages,
@@ -386,3 +387,28 @@ def test_archives_of_both_versions(spark, tmp_path):
     assert sorted(r.type for r in got) == ["response", "response", "response", "revisit", "warcinfo", "warcinfo"]
     assert by["2"].refers_to == by["1"].record_id and by["2"].payload_bytes == 7 and by["2"].payload_digest == by["1"].payload_digest
     assert by["4"].payload == b"x\n\nWARC/1.0\r\n" and by["3"].payload == b"" and by["1"].date == "2024-01-02T03:04:05Z"
+
+
+def test_removing_documents_leaves_the_others_where_they_are(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id) as text").repartition(8)
+    docs = docs.withColumn("at", F.spark_partition_id()).localCheckpoint()
+    rows = docs.filter("doc_id % 40 = 0").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.without(docs, rows).withColumn("now", F.spark_partition_id()).collect()
+        gone = corpus_pipeline.without(docs, rows, "left_semi").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {r.doc_id for r in kept} == {i for i in range(4000) if i % 40} and len(kept) == 3900
+    assert {r.doc_id for r in gone} == set(range(0, 4000, 40)) and len(gone) == 100
+    assert sum(r["at"] == r["now"] for r in kept) > 3800
+
+
+def test_a_tile_of_near_copies_returns_no_more_links_than_documents():
+    text = words(31, 200)
+    texts = [" ".join(text[:k] + ["new"] + text[k:]).encode() for k in range(100)] + [" ".join(words(32, 200)).encode()]
+    n = len(texts)
+    tile = {"id": np.arange(n), "component": np.arange(n), "side": np.full(n, 2), "text": np.array(texts, object)}
+    links = shingle_join.tile_links(tile, 4, 85)
+    assert len(links) == 99 and {x for link in links for x in link} == set(range(100))
